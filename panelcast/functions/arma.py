@@ -1,0 +1,297 @@
+"""Per-series kernels for unit-root tests and ARIMA models (numpy).
+
+These run inside grouped pandas tasks on one bounded series (one symbol's
+weekly closes); Spark distributes the series and the candidate orders.
+
+ARMA(p, q): y_t = phi_1 y_{t-1} + ... + e_t + theta_1 e_{t-1} + ...
+Estimation is exact Gaussian maximum likelihood from a Kalman filter with
+the stationary initial state, with the variance concentrated out.  Search
+runs in an unconstrained space mapped to stationary AR and invertible MA
+polynomials through partial autocorrelations; a conditional-sum-of-squares
+fit gives the starting point.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+from panelcast.functions.numerics import mackinnon_pvalue, ols, ols_aic
+
+
+# ------------------------------------------------------------ unit roots
+
+def adf_lag_limit(n: int) -> int:
+    return int(math.ceil(12.0 * (n / 100.0) ** 0.25))
+
+
+def _adf_design(y: np.ndarray, k: int, start: int):
+    """Rows t = start..n-1 of dy_t ~ 1 + y_{t-1} + dy_{t-1..t-k}."""
+    dy = np.diff(y)
+    rows = np.arange(start, len(dy))
+    X = [np.ones(len(rows)), y[rows]]
+    for j in range(1, k + 1):
+        X.append(dy[rows - j])
+    return dy[rows], np.column_stack(X)
+
+
+def adf_test(y: np.ndarray):
+    """(n_obs, used_lag, stat, p_value) of the augmented Dickey-Fuller test
+    with a constant; the lag is chosen by AIC on a common sample (ties to
+    fewer lags) and the chosen model refitted on all usable rows.  None for
+    fewer than 10 values."""
+    y = np.asarray(y, dtype="float64")
+    n = len(y)
+    if n < 10:
+        return None
+    max_k = min(adf_lag_limit(n), n // 2 - 2)
+    max_k = max(max_k, 0)
+    best_k, best_aic = 0, math.inf
+    for k in range(max_k + 1):
+        dy, X = _adf_design(y, k, max_k)
+        if len(dy) <= X.shape[1]:
+            continue
+        _, ssr, _ = ols(dy, X)
+        aic = ols_aic(ssr, len(dy), X.shape[1])
+        if aic < best_aic - 1e-12:
+            best_k, best_aic = k, aic
+    dy, X = _adf_design(y, best_k, best_k)
+    if len(dy) <= X.shape[1]:
+        return None
+    beta, _, se = ols(dy, X)
+    stat = float(beta[1] / se[1]) if se[1] > 0 else float("nan")
+    return len(dy), best_k, stat, mackinnon_pvalue(stat)
+
+
+# ------------------------------------------------------------ ARMA models
+
+def pacf_to_poly(u: np.ndarray) -> np.ndarray:
+    """Unconstrained values → coefficients of a stationary AR polynomial
+    (partial autocorrelations tanh(u), then Durbin-Levinson)."""
+    r = np.tanh(u)
+    phi = np.zeros(0)
+    for k, rk in enumerate(r):
+        phi = np.concatenate([phi - rk * phi[::-1], [rk]]) if k else np.array([rk])
+    return phi
+
+
+def poly_to_pacf(phi: np.ndarray) -> np.ndarray:
+    """Inverse of :func:`pacf_to_poly` (for a stationary polynomial)."""
+    phi = np.array(phi, dtype="float64")
+    p = len(phi)
+    r = np.zeros(p)
+    for k in range(p - 1, -1, -1):
+        rk = float(np.clip(phi[k], -0.999999, 0.999999))
+        r[k] = rk
+        if k:
+            phi = (phi[:k] + rk * phi[:k][::-1]) / (1.0 - rk * rk)
+    return np.arctanh(r)
+
+
+def _unpack(x: np.ndarray, p: int, q: int, const: bool):
+    phi = pacf_to_poly(x[:p]) if p else np.zeros(0)
+    theta = -pacf_to_poly(x[p:p + q]) if q else np.zeros(0)
+    mu = x[p + q] if const else 0.0
+    return phi, theta, mu
+
+
+def _state_space(phi: np.ndarray, theta: np.ndarray):
+    p, q = len(phi), len(theta)
+    r = max(p, q + 1)
+    T = np.zeros((r, r))
+    T[:p, 0] = phi
+    T[:r - 1, 1:] += np.eye(r - 1)
+    R = np.zeros(r)
+    R[0] = 1.0
+    R[1:q + 1] = theta
+    return T, R
+
+
+def _initial_cov(T: np.ndarray, R: np.ndarray) -> np.ndarray:
+    r = len(R)
+    rr = np.outer(R, R)
+    A = np.eye(r * r) - np.kron(T, T)
+    return np.linalg.solve(A, rr.ravel()).reshape(r, r)
+
+
+def kalman(y: np.ndarray, phi: np.ndarray, theta: np.ndarray, tol: float = 1e-9):
+    """Innovations v_t and their variances F_t (unit noise variance), and the
+    predicted state after the last observation.  Once F_t has converged the
+    filter continues as the fixed recursion it has become."""
+    T, R = _state_space(phi, theta)
+    r = len(R)
+    n = len(y)
+    a = np.zeros(r)
+    P = _initial_cov(T, R)
+    rr = np.outer(R, R)
+    v = np.empty(n)
+    F = np.empty(n)
+    t = 0
+    while t < n:
+        f = P[0, 0]
+        vt = y[t] - a[0]
+        v[t], F[t] = vt, f
+        k = P[:, 0] / f
+        a = T @ (a + k * vt)
+        P = T @ (P - np.outer(P[:, 0], P[0, :]) / f) @ T.T + rr
+        t += 1
+        if abs(f - 1.0) < tol and float(np.max(np.abs(P - rr))) < tol:
+            break
+    # Steady state: gain = R; a_{t+1} = T a_t + R v_t in plain floats.
+    if t < n:
+        a_list = [float(x) for x in a]
+        ph = [float(x) for x in T[:, 0]]
+        rl = [float(x) for x in R]
+        yl = y.tolist()
+        for s in range(t, n):
+            vt = yl[s] - a_list[0]
+            v[s] = vt
+            F[s] = 1.0
+            # a_upd = a + R v (gain equals R at steady state with F = 1).
+            upd = [a_list[i] + rl[i] * vt for i in range(r)]
+            nxt = [ph[i] * upd[0] + (upd[i + 1] if i + 1 < r else 0.0) for i in range(r)]
+            a_list = nxt
+        a = np.array(a_list)
+    return v, F, a, T
+
+
+def arma_loglik(y: np.ndarray, phi, theta) -> float:
+    """Exact Gaussian log-likelihood with the variance concentrated out."""
+    n = len(y)
+    try:
+        v, F, _, _ = kalman(y, phi, theta)
+    except np.linalg.LinAlgError:
+        return -math.inf
+    if np.any(F <= 0) or not np.all(np.isfinite(v)):
+        return -math.inf
+    s2 = float(np.mean(v * v / F))
+    if s2 <= 0:
+        return -math.inf
+    return -0.5 * n * (math.log(2 * math.pi) + math.log(s2) + 1.0) - 0.5 * float(np.sum(np.log(F)))
+
+
+def css_residuals(y: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Conditional residuals (zero pre-sample errors) from t = p on, through
+    an FFT inversion of the MA polynomial."""
+    p = len(phi)
+    w = y[p:].copy()
+    for i, c in enumerate(phi, start=1):
+        w -= c * y[p - i:len(y) - i]
+    if len(theta) == 0:
+        return w
+    m = len(w)
+    size = 1 << int(math.ceil(math.log2(max(2 * m, 8))))
+    th = np.zeros(size)
+    th[0] = 1.0
+    th[1:len(theta) + 1] = theta
+    return np.fft.irfft(np.fft.rfft(w, size) / np.fft.rfft(th), size)[:m]
+
+
+def nelder_mead(f, x0: np.ndarray, step: float = 0.3, max_iter: int = 400, tol: float = 1e-8):
+    """Minimize f from x0 with the Nelder-Mead simplex method."""
+    k = len(x0)
+    pts = [np.array(x0, dtype="float64")]
+    for i in range(k):
+        x = pts[0].copy()
+        x[i] += step
+        pts.append(x)
+    vals = [f(x) for x in pts]
+    for _ in range(max_iter):
+        order = np.argsort(vals)
+        pts = [pts[i] for i in order]
+        vals = [vals[i] for i in order]
+        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+            break
+        c = np.mean(pts[:-1], axis=0)
+        xr = c + (c - pts[-1])
+        fr = f(xr)
+        if fr < vals[0]:
+            xe = c + 2.0 * (c - pts[-1])
+            fe = f(xe)
+            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
+        elif fr < vals[-2]:
+            pts[-1], vals[-1] = xr, fr
+        else:
+            xc = c + 0.5 * (pts[-1] - c) if fr >= vals[-1] else c + 0.5 * (xr - c)
+            fc = f(xc)
+            if fc < min(fr, vals[-1]):
+                pts[-1], vals[-1] = xc, fc
+            else:
+                for i in range(1, len(pts)):
+                    pts[i] = pts[0] + 0.5 * (pts[i] - pts[0])
+                    vals[i] = f(pts[i])
+    i = int(np.argmin(vals))
+    return pts[i], vals[i]
+
+
+def difference(y: np.ndarray, d: int) -> np.ndarray:
+    for _ in range(d):
+        y = np.diff(y)
+    return y
+
+
+def fit_arima(y: np.ndarray, p: int, d: int, q: int, refine_iter: int = 150):
+    """Fit ARIMA(p, d, q) (a constant only when d = 0).
+
+    A conditional-sum-of-squares fit starts a Nelder-Mead search of the
+    exact likelihood of at most ``refine_iter`` steps (0: the exact
+    likelihood is only evaluated at the conditional fit).  Returns
+    dict(phi, theta, mu, loglik, aic, scale) or None when the fit fails.  The series is scaled to unit deviation for the search and the
+    likelihood mapped back."""
+    z = difference(np.asarray(y, dtype="float64"), d)
+    const = d == 0
+    n = len(z)
+    if n <= p + q + 2:
+        return None
+    scale = float(np.std(z)) or 1.0
+    zs = z / scale
+    mu0 = float(np.mean(zs)) if const else 0.0
+    k = p + q + (1 if const else 0)
+
+    def css(x):
+        phi, theta, mu = _unpack(x, p, q, const)
+        e = css_residuals(zs - mu, phi, theta)
+        val = float(e @ e)
+        return val if math.isfinite(val) else math.inf
+
+    x0 = np.zeros(k)
+    if const:
+        x0[-1] = mu0
+    if k:
+        x0, _ = nelder_mead(css, x0, max_iter=100 * k)
+
+    def negll(x):
+        phi, theta, mu = _unpack(x, p, q, const)
+        return -arma_loglik(zs - mu, phi, theta)
+
+    if k and refine_iter > 0:
+        x, nll = nelder_mead(negll, x0, step=0.05, max_iter=refine_iter)
+    else:
+        x, nll = x0, negll(x0)
+    if not math.isfinite(nll):
+        return None
+    phi, theta, mu = _unpack(x, p, q, const)
+    loglik = -nll - n * math.log(scale)
+    n_params = k + 1
+    return {"phi": phi, "theta": theta, "mu": mu * scale, "loglik": loglik,
+            "aic": 2.0 * n_params - 2.0 * loglik, "scale": scale}
+
+
+def forecast_arima(y: np.ndarray, d: int, fit: dict, steps: int) -> np.ndarray:
+    """Conditional-mean forecasts of the level for 1..steps ahead."""
+    y = np.asarray(y, dtype="float64")
+    z = difference(y, d)
+    scale = fit["scale"]
+    zs = (z - fit["mu"]) / scale
+    _, _, a, T = kalman(zs, fit["phi"], fit["theta"])
+    out = np.empty(steps)
+    for h in range(steps):
+        out[h] = a[0]
+        a = T @ a
+    zf = out * scale + fit["mu"]
+    # Integrate the differences back, one order at a time.
+    for level in range(d, 0, -1):
+        base = difference(y, level - 1)[-1]
+        zf = base + np.cumsum(zf)
+    return zf

@@ -1,0 +1,172 @@
+"""Per-series ARIMA: unit-root tests, order search and forecasts on Spark.
+
+A series is one symbol's weekly closes gathered into an array (bounded by
+the number of weeks in the calendar).  The order search explodes every
+series into one row per candidate (p, q) and repartitions the candidates
+across the cluster, so the fits of one symbol run in parallel tasks; the
+best candidates of each symbol are then refined in a second, smaller pass.
+All kernels are Arrow-batched pandas UDFs over those rows.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from panelcast.functions import arma
+from panelcast.session import ship_package
+
+P_RANGE = range(0, 6)
+Q_RANGE = range(0, 6)
+# Candidates refined by exact likelihood after the first pass.
+REFINE_TOP = 3
+ADF_LEVEL = 0.05
+
+ADF_TYPE = T.ArrayType(T.StructType([
+    T.StructField("series", T.StringType()), T.StructField("n_obs", T.LongType()),
+    T.StructField("used_lag", T.IntegerType()), T.StructField("stat", T.DoubleType()),
+    T.StructField("p_value", T.DoubleType())]))
+
+FIT_TYPE = T.StructType([
+    T.StructField("aic", T.DoubleType()), T.StructField("phi", T.ArrayType(T.DoubleType())),
+    T.StructField("theta", T.ArrayType(T.DoubleType())), T.StructField("mu", T.DoubleType()),
+    T.StructField("scale", T.DoubleType())])
+
+
+def close_series(panel: DataFrame, keys=("symbol",), ts: str = "week_end", value: str = "close") -> DataFrame:
+    """keys, ``weeks`` and ``closes``: the non-NULL values of each series in
+    time order, as two aligned arrays."""
+    arr = F.array_sort(F.collect_list(F.struct(F.col(ts).alias("t"), F.col(value).alias("v"))))
+    return (panel.where(F.col(value).isNotNull()).groupBy(*keys).agg(arr.alias("_s"))
+            .select(*keys, F.col("_s.t").alias("weeks"), F.col("_s.v").alias("closes")))
+
+
+@F.pandas_udf(ADF_TYPE)
+def _adf_udf(closes: pd.Series) -> pd.Series:
+    out = []
+    for c in closes:
+        y = np.asarray(c, dtype="float64")
+        rows = []
+        for d in range(3):
+            z = arma.difference(y, d)
+            res = arma.adf_test(z)
+            if res is None:
+                rows.append({"series": f"d{d}", "n_obs": int(len(z)), "used_lag": None, "stat": None,
+                             "p_value": None})
+            else:
+                n_obs, lag, stat, pv = res
+                rows.append({"series": f"d{d}", "n_obs": int(n_obs), "used_lag": int(lag),
+                             "stat": None if math.isnan(stat) else stat,
+                             "p_value": None if math.isnan(pv) else pv})
+        out.append(rows)
+    return pd.Series(out)
+
+
+def adf_tests(series: DataFrame, keys=("symbol",)) -> DataFrame:
+    """ADF statistic and p-value of each series and its first two differences."""
+    ship_package(series.sparkSession)
+    return series.select(*keys, F.inline(_adf_udf("closes")))
+
+
+def differencing_order(adf: DataFrame, keys=("symbol",), level: float = ADF_LEVEL) -> DataFrame:
+    """d = 0 when the level is stationary at ``level``, 1 when the first
+    difference is, else 2 (also when p-values are NULL)."""
+    wide = adf.groupBy(*keys).agg(
+        F.max(F.when(F.col("series") == "d0", F.col("p_value"))).alias("p_d0"),
+        F.max(F.when(F.col("series") == "d1", F.col("p_value"))).alias("p_d1"))
+    d = F.when(F.col("p_d0") <= level, 0).when(F.col("p_d1") <= level, 1).otherwise(2)
+    return wide.select(*keys, d.cast("int").alias("d"), "p_d0", "p_d1")
+
+
+def _fit_udf(refine_iter: int):
+    @F.pandas_udf(FIT_TYPE)
+    def fit(closes: pd.Series, p: pd.Series, d: pd.Series, q: pd.Series) -> pd.DataFrame:
+        rows = []
+        for c, pi, di, qi in zip(closes, p, d, q):
+            try:
+                res = arma.fit_arima(np.asarray(c, dtype="float64"), int(pi), int(di), int(qi),
+                                     refine_iter=refine_iter)
+            except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+                res = None
+            if res is None or not math.isfinite(res["aic"]):
+                rows.append({"aic": None, "phi": None, "theta": None, "mu": None, "scale": None})
+            else:
+                rows.append({"aic": res["aic"], "phi": [float(x) for x in res["phi"]],
+                             "theta": [float(x) for x in res["theta"]], "mu": float(res["mu"]),
+                             "scale": float(res["scale"])})
+        return pd.DataFrame(rows, columns=["aic", "phi", "theta", "mu", "scale"])
+    return fit
+
+
+def _spread(df: DataFrame, cols) -> DataFrame:
+    """Repartition candidate rows by key so fits spread over all cores; an
+    explicit partition count is kept as is by adaptive execution."""
+    n = max(df.sparkSession.sparkContext.defaultParallelism * 4, 8)
+    return df.repartition(n, *cols)
+
+
+def order_search(series_d: DataFrame, keys=("symbol",), p_range=P_RANGE, q_range=Q_RANGE,
+                 refine_top: int = REFINE_TOP, refine_iter: int = 200) -> DataFrame:
+    """Lowest-AIC ARIMA(p, d, q) per series, (0, 0) excluded.
+
+    ``series_d`` holds keys, ``closes`` and ``d``.  Every candidate is first
+    fitted by conditional sums of squares and scored by its exact
+    likelihood; the ``refine_top`` best per series are refitted by exact
+    maximum likelihood and the best of those wins (ties to smaller p, then
+    q).  A series whose fits all fail gets (1, d, 1) with status
+    'fallback'."""
+    ship_package(series_d.sparkSession)
+    grid = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(q).alias("q"))
+                     for p in p_range for q in q_range if (p, q) != (0, 0)])
+    cand = series_d.select(*keys, "closes", "d", F.inline(grid))
+    first = _spread(cand, [*keys, "p", "q"]).withColumn(
+        "fit", _fit_udf(0)("closes", "p", "d", "q"))
+    ranked = first.where(F.col("fit.aic").isNotNull()).withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("fit.aic"), "p", "q")))
+    top = ranked.where(F.col("_r") <= refine_top).select(*keys, "closes", "d", "p", "q")
+    refined = _spread(top, [*keys, "p", "q"]).withColumn(
+        "fit", _fit_udf(refine_iter)("closes", "p", "d", "q"))
+    best = (refined.where(F.col("fit.aic").isNotNull()).groupBy(*keys)
+            .agg(F.min_by(F.struct("p", "q", "fit"),
+                          F.struct(F.col("fit.aic"), F.col("p"), F.col("q"))).alias("b")))
+    out = series_d.select(*keys, "d").join(best, list(keys), "left")
+    ok = F.col("b").isNotNull()
+    return out.select(
+        *keys, F.when(ok, F.col("b.p")).otherwise(1).cast("int").alias("p"), F.col("d").cast("int").alias("d"),
+        F.when(ok, F.col("b.q")).otherwise(1).cast("int").alias("q"),
+        F.col("b.fit.aic").alias("aic"),
+        F.when(ok, "ok").otherwise("fallback").alias("status"))
+
+
+FORECAST_TYPE = T.ArrayType(T.DoubleType())
+
+
+def _forecast_udf(steps: int, refine_iter: int):
+    @F.pandas_udf(FORECAST_TYPE)
+    def fc(closes: pd.Series, p: pd.Series, d: pd.Series, q: pd.Series) -> pd.Series:
+        out = []
+        for c, pi, di, qi in zip(closes, p, d, q):
+            y = np.asarray(c, dtype="float64")
+            try:
+                res = arma.fit_arima(y, int(pi), int(di), int(qi), refine_iter=refine_iter)
+                out.append(None if res is None else [float(x) for x in
+                                                     arma.forecast_arima(y, int(di), res, steps)])
+            except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+                out.append(None)
+        return pd.Series(out)
+    return fc
+
+
+def forecast(series_orders: DataFrame, steps: int, keys=("symbol",), refine_iter: int = 200) -> DataFrame:
+    """Fit each series with its order (keys, closes, p, d, q) and return
+    keys, ``step`` 1..steps and the conditional-mean ``forecast``."""
+    ship_package(series_orders.sparkSession)
+    fc = _spread(series_orders, list(keys)).withColumn(
+        "_f", _forecast_udf(steps, refine_iter)("closes", "p", "d", "q"))
+    return fc.select(*keys, F.posexplode("_f").alias("_pos", "forecast")).select(
+        *keys, (F.col("_pos") + 1).cast("int").alias("step"), "forecast")
