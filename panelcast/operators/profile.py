@@ -187,30 +187,46 @@ def mean_abs_correlation(df: DataFrame, keys, cols) -> DataFrame:
     return wide.select(*keys, avg_corr.alias("avg_correlation"), pair_mean.alias("pair_mean"))
 
 
+def chunk_partials(df: DataFrame, keys, cols, chunk_col: str) -> DataFrame:
+    """Per group and chunk: rows, IQR outliers with the chunk's own fences,
+    and the profiler's correlation with its weight (complete rows - 1).
+    Partials of different chunks merge with :func:`merge_chunk_partials`."""
+    outl = (iqr_outliers(df, keys, cols, chunk_col=chunk_col)
+            .groupBy(*keys, chunk_col).agg(F.sum("n_outliers").alias("outliers")))
+    comp = complete_rows(cols)
+    per_chunk = df.groupBy(*keys, chunk_col).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(comp).alias("_complete"),
+        *correlation_aggs(cols, comp))
+    avg_corr, _ = mean_abs_correlation_expr(len(cols))
+    per_chunk = per_chunk.select(*keys, chunk_col, "rows", (F.col("_complete") - 1).alias("weight"),
+                                 avg_corr.alias("avg_correlation"))
+    return per_chunk.join(outl, [*keys, chunk_col], "left").select(
+        *keys, chunk_col, "rows", F.coalesce(F.col("outliers"), F.lit(0)).cast("bigint").alias("outliers"),
+        "weight", "avg_correlation")
+
+
+def merge_chunk_partials(partials: DataFrame, keys, n_cols: int) -> DataFrame:
+    """Running totals over chunks: outlier share of all numeric cells and the
+    chunk correlations averaged with weight complete rows - 1."""
+    w = F.col("weight")
+    merged = partials.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("int").alias("n_chunks"), F.sum("rows").alias("rows"),
+        F.sum("outliers").alias("_out"),
+        F.sum(F.when(w > 0, w * F.col("avg_correlation"))).alias("_wsum"),
+        F.sum(F.when(w > 0, w)).alias("_wtot"))
+    return merged.select(
+        *keys, "n_chunks", "rows",
+        F.coalesce(safe_div(F.col("_out"), F.col("rows") * n_cols), F.lit(0.0)).alias("outlier_ratio"),
+        F.coalesce(safe_div(F.col("_wsum"), F.col("_wtot")), F.lit(0.0)).alias("avg_correlation"))
+
+
 def chunked_profile(df: DataFrame, keys, cols, order_cols, chunk_rows: int = 1000) -> DataFrame:
     """Outliers with fences per arrival chunk, and the profiler's correlation
     per chunk weighted by complete rows - 1, as a chunked reader computes them."""
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     chunked = df.withColumn("_chunk", F.floor((F.row_number().over(w) - 1) / chunk_rows).cast("int"))
-    outl = (iqr_outliers(chunked, keys, cols, chunk_col="_chunk")
-            .groupBy(*keys).agg(F.sum("n_outliers").alias("_out")))
-    comp = complete_rows(cols)
-    per_chunk = chunked.groupBy(*keys, "_chunk").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_if(comp).alias("_complete"),
-        *correlation_aggs(cols, comp))
-    avg_corr, _ = mean_abs_correlation_expr(len(cols))
-    per_chunk = per_chunk.select(*keys, "_chunk", "_rows", (F.col("_complete") - 1).alias("_w"),
-                                 avg_corr.alias("_ac"))
-    merged = per_chunk.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("int").alias("n_chunks"), F.sum("_rows").alias("_rows"),
-        F.sum(F.when(F.col("_w") > 0, F.col("_w") * F.col("_ac"))).alias("_wsum"),
-        F.sum(F.when(F.col("_w") > 0, F.col("_w"))).alias("_wtot"))
-    out = merged.join(outl, list(keys), "left")
-    return out.select(
-        *keys, "n_chunks",
-        F.coalesce(safe_div(F.coalesce(F.col("_out"), F.lit(0)), F.col("_rows") * len(cols)), F.lit(0.0))
-        .alias("outlier_ratio"),
-        F.coalesce(safe_div(F.col("_wsum"), F.col("_wtot")), F.lit(0.0)).alias("avg_correlation"))
+    return merge_chunk_partials(chunk_partials(chunked, keys, cols, "_chunk"), keys, len(cols)) \
+        .select(*keys, "n_chunks", "outlier_ratio", "avg_correlation")
 
 
 def profile_table(df: DataFrame, keys, value_cols, numeric_cols, categorical_cols, row_cols) -> DataFrame:
