@@ -287,3 +287,22 @@ SELECT symbol, trade_date, usd_brl, vix_close,
   100 * (CASE WHEN usd_brl > 0 AND prev_fx > 0 THEN ln(usd_brl / prev_fx) END) - cpi_mom_pct AS inflation_pressure
 FROM j
 """
+
+
+# Columns of the daily feature table that are keys, labels or not numeric.
+NOT_FEATURES = {"symbol", "trade_date", "region_id", "commodity", "stage_flags",
+                "target_binary", "target_multiclass", "target_reg"}
+NULL_RUNS = 5
+
+
+def null_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily features whose forest importance for the clipped forward return
+    beats their importance under shuffled labels in every one of five runs."""
+    from panelcast.operators import importance
+    from panelcast.session import checkpoint_root
+
+    checkpoint_root(spark)
+    table = integrated_daily_features(spark, root)
+    numeric = [f.name for f in table.schema.fields
+               if f.name not in NOT_FEATURES and f.dataType.typeName() in ("double", "integer", "long")]
+    return importance.null_importance(spark, table, numeric, "target_reg", runs=NULL_RUNS)
