@@ -110,16 +110,17 @@ def _spread(df: DataFrame, cols) -> DataFrame:
     return df.repartition(n, *cols)
 
 
-def order_search(series_d: DataFrame, keys=("symbol",), p_range=P_RANGE, q_range=Q_RANGE,
-                 refine_top: int = REFINE_TOP, refine_iter: int = 200) -> DataFrame:
-    """Lowest-AIC ARIMA(p, d, q) per series, (0, 0) excluded.
+def order_search_fits(series_d: DataFrame, keys=("symbol",), p_range=P_RANGE, q_range=Q_RANGE,
+                      refine_top: int = REFINE_TOP, refine_iter: int = 200) -> DataFrame:
+    """Lowest-AIC ARIMA(p, d, q) per series, (0, 0) excluded, with the
+    fitted parameters of the winner (``fit``: aic, phi, theta, mu, scale).
 
     ``series_d`` holds keys, ``closes`` and ``d``.  Every candidate is first
     fitted by conditional sums of squares and scored by its exact
     likelihood; the ``refine_top`` best per series are refitted by exact
     maximum likelihood and the best of those wins (ties to smaller p, then
     q).  A series whose fits all fail gets (1, d, 1) with status
-    'fallback'."""
+    'fallback' and no parameters."""
     ship_package(series_d.sparkSession)
     grid = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(q).alias("q"))
                      for p in p_range for q in q_range if (p, q) != (0, 0)])
@@ -140,7 +141,13 @@ def order_search(series_d: DataFrame, keys=("symbol",), p_range=P_RANGE, q_range
         *keys, F.when(ok, F.col("b.p")).otherwise(1).cast("int").alias("p"), F.col("d").cast("int").alias("d"),
         F.when(ok, F.col("b.q")).otherwise(1).cast("int").alias("q"),
         F.col("b.fit.aic").alias("aic"),
-        F.when(ok, "ok").otherwise("fallback").alias("status"))
+        F.when(ok, "ok").otherwise("fallback").alias("status"), F.col("b.fit").alias("fit"))
+
+
+def order_search(series_d: DataFrame, keys=("symbol",), **kwargs) -> DataFrame:
+    """keys, p, d, q, aic and status of the chosen order (see
+    :func:`order_search_fits`)."""
+    return order_search_fits(series_d, keys, **kwargs).drop("fit")
 
 
 FORECAST_TYPE = T.ArrayType(T.DoubleType())
@@ -148,12 +155,18 @@ FORECAST_TYPE = T.ArrayType(T.DoubleType())
 
 def _forecast_udf(steps: int, refine_iter: int):
     @F.pandas_udf(FORECAST_TYPE)
-    def fc(closes: pd.Series, p: pd.Series, d: pd.Series, q: pd.Series) -> pd.Series:
+    def fc(closes: pd.Series, p: pd.Series, d: pd.Series, q: pd.Series, fit: pd.DataFrame) -> pd.Series:
         out = []
-        for c, pi, di, qi in zip(closes, p, d, q):
+        for i, (c, pi, di, qi) in enumerate(zip(closes, p, d, q)):
             y = np.asarray(c, dtype="float64")
             try:
-                res = arma.fit_arima(y, int(pi), int(di), int(qi), refine_iter=refine_iter)
+                given = fit.iloc[i]
+                if given["aic"] is not None and not pd.isna(given["aic"]):
+                    res = {"phi": np.asarray(given["phi"], dtype="float64"),
+                           "theta": np.asarray(given["theta"], dtype="float64"),
+                           "mu": float(given["mu"]), "scale": float(given["scale"])}
+                else:
+                    res = arma.fit_arima(y, int(pi), int(di), int(qi), refine_iter=refine_iter)
                 out.append(None if res is None else [float(x) for x in
                                                      arma.forecast_arima(y, int(di), res, steps)])
             except (np.linalg.LinAlgError, ValueError, FloatingPointError):
@@ -163,10 +176,14 @@ def _forecast_udf(steps: int, refine_iter: int):
 
 
 def forecast(series_orders: DataFrame, steps: int, keys=("symbol",), refine_iter: int = 200) -> DataFrame:
-    """Fit each series with its order (keys, closes, p, d, q) and return
-    keys, ``step`` 1..steps and the conditional-mean ``forecast``."""
+    """Forecast each series (keys, closes, p, d, q) and return keys,
+    ``step`` 1..steps and the conditional-mean ``forecast``.  With a ``fit``
+    column (from :func:`order_search_fits` on the same closes) the fitted
+    parameters are used as they are; otherwise the order is fitted here."""
     ship_package(series_orders.sparkSession)
+    if "fit" not in series_orders.columns:
+        series_orders = series_orders.withColumn("fit", F.lit(None).cast(FIT_TYPE))
     fc = _spread(series_orders, list(keys)).withColumn(
-        "_f", _forecast_udf(steps, refine_iter)("closes", "p", "d", "q"))
+        "_f", _forecast_udf(steps, refine_iter)("closes", "p", "d", "q", "fit"))
     return fc.select(*keys, F.posexplode("_f").alias("_pos", "forecast")).select(
         *keys, (F.col("_pos") + 1).cast("int").alias("step"), "forecast")

@@ -170,10 +170,12 @@ def comparison_scores(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
         .select("symbol", "weeks", F.col("_before").alias("closes"),
                 F.size("_before").alias("n_before")))
     d = fc.differencing_order(fc.adf_tests(trunc))
-    orders = materialize(fc.order_search(trunc.join(d.select("symbol", "d"), "symbol")))
+    fits = materialize(fc.order_search_fits(trunc.join(d.select("symbol", "d"), "symbol")))
+    orders = fits.drop("fit")
     steps = FORECAST_STEPS + TEST_WEEKS
-    fcst = fc.forecast(trunc.select("symbol", "closes").join(orders.select("symbol", "p", "d", "q"), "symbol"),
-                       steps)
+    # The chosen fits were made on these same closes: forecast from them.
+    fcst = fc.forecast(trunc.select("symbol", "closes").join(fits.select("symbol", "p", "d", "q", "fit"),
+                                                             "symbol"), steps)
     fcst = fcst.join(trunc.select("symbol", "weeks", "n_before"), "symbol").select(
         "symbol", F.get(F.col("weeks"), F.col("n_before") + F.col("step") - 1).alias("target_week"),
         "forecast")
