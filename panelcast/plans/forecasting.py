@@ -15,7 +15,8 @@ from panelcast.operators import features as feat
 from panelcast.operators import forecast as fc
 from panelcast.operators import forest
 from panelcast.plans import weekly
-from panelcast.session import checkpoint_root, scratch_path
+from panelcast.session import materialize as session_materialize
+from panelcast.session import scratch_path
 from panelcast.sources import versioned
 
 FEATURES = feat.SUPERVISED_FEATURES
@@ -25,10 +26,9 @@ MIN_COMPARISON_ROWS = 60
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an intermediate read several times: a reliable
-    checkpoint under the session's checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of an intermediate read several times (see
+    :func:`panelcast.session.materialize`)."""
+    return session_materialize(df)
 
 
 def split_frame(spark: SparkSession, root: str) -> DataFrame:

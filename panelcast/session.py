@@ -61,6 +61,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Cut the lineage of an intermediate that is read several times: a
+    reliable checkpoint under the session's checkpoint folder, which survives
+    the loss of executors.  The rows are persisted while the checkpoint is
+    written, so the plan runs once (an eager checkpoint of an unpersisted
+    plan computes it twice: once to count, once to write)."""
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
