@@ -23,8 +23,12 @@ from panelcast.session import ship_package
 
 P_RANGE = range(0, 6)
 Q_RANGE = range(0, 6)
-# Candidates refined by exact likelihood after the first pass.
+# Candidates refined by exact likelihood after the first pass: the best
+# three, and every candidate within REFINE_MARGIN AIC points of the best.
+# Refinement only lowers a candidate's AIC, so a candidate left out could win
+# only by gaining more than the margin.
 REFINE_TOP = 3
+REFINE_MARGIN = 2.0
 ADF_LEVEL = 0.05
 
 ADF_TYPE = T.ArrayType(T.StructType([
@@ -111,25 +115,29 @@ def _spread(df: DataFrame, cols) -> DataFrame:
 
 
 def order_search_fits(series_d: DataFrame, keys=("symbol",), p_range=P_RANGE, q_range=Q_RANGE,
-                      refine_top: int = REFINE_TOP, refine_iter: int = 200) -> DataFrame:
+                      refine_top: int = REFINE_TOP, refine_margin: float = REFINE_MARGIN,
+                      refine_iter: int = 200) -> DataFrame:
     """Lowest-AIC ARIMA(p, d, q) per series, (0, 0) excluded, with the
     fitted parameters of the winner (``fit``: aic, phi, theta, mu, scale).
 
     ``series_d`` holds keys, ``closes`` and ``d``.  Every candidate is first
     fitted by conditional sums of squares and scored by its exact
-    likelihood; the ``refine_top`` best per series are refitted by exact
-    maximum likelihood and the best of those wins (ties to smaller p, then
-    q).  A series whose fits all fail gets (1, d, 1) with status
-    'fallback' and no parameters."""
+    likelihood; the ``refine_top`` best per series, and all within
+    ``refine_margin`` of the best, are refitted by exact maximum likelihood
+    and the best of those wins (ties to smaller p, then q).  A series whose
+    fits all fail gets (1, d, 1) with status 'fallback' and no parameters."""
     ship_package(series_d.sparkSession)
     grid = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(q).alias("q"))
                      for p in p_range for q in q_range if (p, q) != (0, 0)])
     cand = series_d.select(*keys, "closes", "d", F.inline(grid))
     first = _spread(cand, [*keys, "p", "q"]).withColumn(
         "fit", _fit_udf(0)("closes", "p", "d", "q"))
-    ranked = first.where(F.col("fit.aic").isNotNull()).withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("fit.aic"), "p", "q")))
-    top = ranked.where(F.col("_r") <= refine_top).select(*keys, "closes", "d", "p", "q")
+    per_series = Window.partitionBy(*keys)
+    ranked = first.where(F.col("fit.aic").isNotNull()).withColumns({
+        "_r": F.row_number().over(per_series.orderBy(F.col("fit.aic"), "p", "q")),
+        "_best": F.min("fit.aic").over(per_series)})
+    top = ranked.where((F.col("_r") <= refine_top) | (F.col("fit.aic") <= F.col("_best") + refine_margin)) \
+        .select(*keys, "closes", "d", "p", "q")
     refined = _spread(top, [*keys, "p", "q"]).withColumn(
         "fit", _fit_udf(refine_iter)("closes", "p", "d", "q"))
     best = (refined.where(F.col("fit.aic").isNotNull()).groupBy(*keys)
