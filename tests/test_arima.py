@@ -1,0 +1,63 @@
+"""ARIMA kernels and the Spark order search on simulated series.
+
+The series are made up for the test: ARMA processes with known coefficients.
+"""
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from panelcast.functions import arma
+from panelcast.operators import forecast as fc
+
+
+def simulate_arma(phi, theta, n, seed, mu=0.0):
+    rng = np.random.default_rng(seed)
+    e = rng.normal(size=n + 200)
+    y = np.zeros(n + 200)
+    for t in range(n + 200):
+        ar = sum(phi[i] * y[t - 1 - i] for i in range(len(phi)) if t - 1 - i >= 0)
+        ma = sum(theta[j] * e[t - 1 - j] for j in range(len(theta)) if t - 1 - j >= 0)
+        y[t] = ar + e[t] + ma
+    return y[200:] + mu
+
+
+def test_planted_coefficients_are_recovered():
+    y = simulate_arma([0.6], [0.3], 800, seed=1, mu=5.0)
+    fit = arma.fit_arima(y, 1, 0, 1, refine_iter=200)
+    assert abs(fit["phi"][0] - 0.6) < 0.1
+    assert abs(fit["theta"][0] - 0.3) < 0.1
+    assert abs(fit["mu"] - 5.0) < 0.5
+
+
+def test_random_walk_forecast_is_flat_at_last_value():
+    y = np.cumsum(np.random.default_rng(2).normal(size=300)) + 100.0
+    fit = arma.fit_arima(y, 0, 1, 1, refine_iter=100)
+    f = arma.forecast_arima(y, 1, fit, 5)
+    assert f.shape == (5,) and np.all(np.isfinite(f))
+    # MA(1) on the differences, no constant: flat after the first step, near the last value.
+    assert np.allclose(f, f[0], atol=1e-9)
+    assert abs(f[0] - y[-1]) < 3.0
+
+
+def test_unit_root_test_separates_stationary_from_random_walk():
+    stationary = simulate_arma([0.5], [], 500, seed=3)
+    walk = np.cumsum(np.random.default_rng(4).normal(size=500))
+    assert arma.adf_test(stationary)[3] < 0.05
+    assert arma.adf_test(walk)[3] > 0.05
+
+
+def test_order_search_per_series(spark):
+    a = simulate_arma([0.7], [], 400, seed=5)
+    b = simulate_arma([], [0.6], 400, seed=6)
+    df = spark.createDataFrame([("A", [float(v) for v in a], 0), ("B", [float(v) for v in b], 0)],
+                               "symbol string, closes array<double>, d int")
+    out = {r["symbol"]: r for r in fc.order_search(df, p_range=range(0, 3), q_range=range(0, 3)).collect()}
+    assert set(out) == {"A", "B"}
+    assert all(r["status"] == "ok" and r["aic"] is not None for r in out.values())
+    # The chosen order's AIC is no worse than any exact fit on the small grid by more than 0.5.
+    for name, y in (("A", a), ("B", b)):
+        grid = [arma.fit_arima(y, p, 0, q, refine_iter=200) for p in range(3) for q in range(3) if (p, q) != (0, 0)]
+        assert out[name]["aic"] <= min(g["aic"] for g in grid if g) + 0.5
+    fcst = fc.forecast(df.join(spark.createDataFrame([(k, v["p"], v["q"]) for k, v in out.items()],
+                                                     "symbol string, p int, q int"), "symbol"), 4)
+    assert fcst.groupBy("symbol").agg(F.count("*").alias("n")).where("n = 4").count() == 2
