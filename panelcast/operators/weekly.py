@@ -29,14 +29,29 @@ def weekly_bars(bars: DataFrame, date_col: str = "trade_date") -> DataFrame:
                  F.count(F.lit(1)).cast("int").alias("n_days")))
 
 
+# Weekly weather is summed in exact decimal arithmetic: a floating-point sum
+# depends on the order in which the shuffle delivers the days, and a week
+# whose mean lies on a bucket edge would change buckets from run to run.
+EXACT = "decimal(24,8)"
+
+
+def exact_avg(c: str):
+    return F.avg(F.col(c).cast(EXACT)).cast("double")
+
+
+def exact_sum(c: str):
+    return F.sum(F.col(c).cast(EXACT)).cast("double")
+
+
 def weekly_weather(weather: DataFrame) -> DataFrame:
     """Per (region, week): mean max temperature, rain total, mean ET0 and
-    days without rain; NULL values are skipped."""
+    days without rain; NULL values are skipped.  Values are rounded to 8
+    decimals and summed exactly, so the result does not depend on row order."""
     return (weather.withColumn("week_end", week_end("obs_date"))
             .groupBy("region_id", "week_end")
-            .agg(F.avg("temperature_2m_max").alias("temp_max"),
-                 F.sum("precipitation_sum").alias("precip"),
-                 F.avg("et0_fao_evapotranspiration").alias("et0"),
+            .agg(exact_avg("temperature_2m_max").alias("temp_max"),
+                 exact_sum("precipitation_sum").alias("precip"),
+                 exact_avg("et0_fao_evapotranspiration").alias("et0"),
                  F.count_if(F.col("precipitation_sum") == 0).cast("int").alias("dry_spell")))
 
 

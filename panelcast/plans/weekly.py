@@ -158,8 +158,9 @@ weekly AS (
   FROM wb GROUP BY symbol, week_end),
 ww AS (
   SELECT region_id, obs_date + CAST((8 - isodow(obs_date)) % 7 AS INTEGER) AS week_end,
-         avg(temperature_2m_max) AS temp_max, sum(precipitation_sum) AS precip,
-         avg(et0_fao_evapotranspiration) AS et0,
+         avg(CAST(temperature_2m_max AS DECIMAL(24,8)))::DOUBLE AS temp_max,
+         sum(CAST(precipitation_sum AS DECIMAL(24,8)))::DOUBLE AS precip,
+         avg(CAST(et0_fao_evapotranspiration AS DECIMAL(24,8)))::DOUBLE AS et0,
          CAST(count(*) FILTER (WHERE precipitation_sum = 0) AS INTEGER) AS dry_spell
   FROM weather GROUP BY 1, 2),
 ctx AS (
