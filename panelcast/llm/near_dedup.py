@@ -81,6 +81,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = signed.select("doc_id", "n_shingles", "print").join(
         roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     smallest = rows.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    smallest = written(smallest, "groups")  # a join of two plain shuffles can split a large group
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     return (rows.join(smallest, "root", "left").withColumn("component_id", own)
             .select("doc_id", "n_shingles", "component_id",

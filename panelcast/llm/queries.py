@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from panelcast.llm import line_dedup, near_dedup
+from panelcast.llm import language_id, line_dedup, near_dedup
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,3 +23,17 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     left = line_dedup.drop_lines(docs, line_dedup.keep_bitmaps(docs, min_chars=1, min_docs=10))
     return left.select("doc_id", "n_lines", "n_dropped",
                        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def in_fold(folds: int, fold: int, id_col: str = "doc_id"):
+    """Whether the CRC-32 of a row's id, as text, leaves ``fold`` when divided by ``folds``; rows
+    without an id are in no fold."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled four fifths that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    languages = language_id.learn(docs.where(~in_fold(5, 0)))
+    found = language_id.identify(docs.select("doc_id", "text"), languages)
+    return found.select("doc_id", in_fold(5, 0).alias("held_out"), "lang_pred", "score")

@@ -39,6 +39,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its end."""
+    return _segment_hash(_CODES, data, starts, ends)
+
+
 def _segment_hash(codes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends=None) -> np.ndarray:
     """The polynomial hash of each byte run, independent of its position."""
     if not len(starts):
@@ -78,6 +83,16 @@ def word_starts(bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+def word_ends(bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Byte offsets just behind the words that begin at ``word_starts``."""
+    word = ~SPACE[data]
+    stop = word.copy()
+    stop[:-1] &= ~word[1:]
+    tails = bounds[1:][bounds[1:] > 0] - 1
+    stop[tails] = word[tails]
+    return np.flatnonzero(stop) + 1
+
+
 def words(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of each word: its hash and byte offset; then the index of each text's first word (and the
     number of words at the end)."""
@@ -117,6 +132,6 @@ def lines(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     begin[full], end[full] = ink[a[full]], ink[b[full]] + 1
     heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     hashes = np.zeros(len(starts), np.uint64)
-    hashes[full] = _segment_hash(_CODES, data, begin[full], end[full])
+    hashes[full] = spans(data, begin[full], end[full])
     firsts = np.searchsorted(feeds, bounds) + np.arange(len(bounds))
     return hashes, heads[end] - heads[begin], firsts
