@@ -17,9 +17,11 @@ SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
 
 _BASE = 0x9E3779B97F4A7C15
-_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_EXACT_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+_CODES = _EXACT_CODES.copy()
 _CODES[65:91] = _CODES[97:123]
 _WORD_CODES = np.where(SPACE, np.uint64(0), _CODES)
+_EXACT_WORD_CODES = np.where(SPACE, np.uint64(0), _EXACT_CODES)
 _powers = {}
 
 
@@ -39,9 +41,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes from each start to its end."""
-    return _segment_hash(_CODES, data, starts, ends)
+def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, exact: bool = False) -> np.ndarray:
+    """A hash of the bytes from each start to its end; ``exact`` tells A-Z from a-z."""
+    return _segment_hash(_EXACT_CODES if exact else _CODES, data, starts, ends)
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... of each range, one range after the other."""
+    before = np.cumsum(counts) - counts
+    return np.arange(counts.sum()) + np.repeat(starts - before, counts)
 
 
 def _segment_hash(codes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends=None) -> np.ndarray:
@@ -93,11 +101,11 @@ def word_ends(bounds: np.ndarray, data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(stop) + 1
 
 
-def words(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(bounds: np.ndarray, data: np.ndarray, exact: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of each word: its hash and byte offset; then the index of each text's first word (and the
-    number of words at the end)."""
+    number of words at the end).  ``exact`` tells A-Z from a-z."""
     starts = word_starts(bounds, data)
-    return _segment_hash(_WORD_CODES, data, starts), starts, np.searchsorted(starts, bounds)
+    return _segment_hash(_EXACT_WORD_CODES if exact else _WORD_CODES, data, starts), starts, np.searchsorted(starts, bounds)
 
 
 def grams(hashes: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,20 +126,30 @@ def grams(hashes: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray, n
     return mix(run[at]), at
 
 
-def lines(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each line: a hash of its bytes without white space at either end, the number of code
-    points hashed; then the index of each text's first line.  A text has one line more than it
-    has line feeds."""
+def line_spans(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each line starts and ends; then the index of each text's first line.  A text has one
+    line more than it has line feeds."""
     feeds = np.flatnonzero(data == 10)
     starts = np.sort(np.concatenate([bounds[:-1], feeds + 1]), kind="stable")
     ends = np.sort(np.concatenate([bounds[1:], feeds]), kind="stable")
-    ink = np.flatnonzero(~SPACE[data])
-    a, b = np.searchsorted(ink, starts), np.searchsorted(ink, ends) - 1
+    return starts, ends, np.searchsorted(feeds, bounds) + np.arange(len(bounds))
+
+
+def ink(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which spans hold anything but white space, and where that starts and ends."""
+    at = np.flatnonzero(~SPACE[data])
+    a, b = np.searchsorted(at, starts), np.searchsorted(at, ends) - 1
     full = a <= b
-    begin, end = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
-    begin[full], end[full] = ink[a[full]], ink[b[full]] + 1
+    return full, at[a[full]], at[b[full]] + 1
+
+
+def lines(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each line: a hash of its bytes without white space at either end, the number of code
+    points hashed; then the index of each text's first line."""
+    starts, ends, firsts = line_spans(bounds, data)
+    begin, end, hashes = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64), np.zeros(len(starts), np.uint64)
+    full, begin_full, end_full = ink(data, starts, ends)
+    begin[full], end[full] = begin_full, end_full
+    hashes[full] = spans(data, begin_full, end_full)
     heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    hashes = np.zeros(len(starts), np.uint64)
-    hashes[full] = spans(data, begin[full], end[full])
-    firsts = np.searchsorted(feeds, bounds) + np.arange(len(bounds))
     return hashes, heads[end] - heads[begin], firsts
