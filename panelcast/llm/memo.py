@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable
 
 import numpy as np
@@ -23,7 +22,7 @@ class Memo:
         self._clear()
 
     def _clear(self) -> None:
-        self._slots = {}
+        self._keys, self._slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self._ids, self._counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -31,14 +30,16 @@ class Memo:
         if len(self._ids) > MOST_IDS:
             self._clear()
         keys, at, inverse = np.unique(text.spans(data, starts, ends, exact=True), return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        slots = np.fromiter(map(self._slots.get, keys, itertools.repeat(-1)), np.int64, len(keys))
-        new = np.flatnonzero(slots < 0)
+        near = np.searchsorted(self._keys, keys)
+        known = np.append(self._keys, np.uint64(0))[near] == keys
+        known[near == len(self._keys)] = False
+        slots = np.append(self._slots, np.int32(0))[near]
+        new = np.flatnonzero(~known)
         if len(new):
             whole = data.tobytes()
             ids, counts = self._encode([whole[a:b] for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)])
             slots[new] = np.arange(len(new)) + len(self._counts)
-            self._slots.update(zip([keys[k] for k in new.tolist()], slots[new].tolist(), strict=True))
+            self._keys, self._slots = (np.insert(x, near[new], y[new]) for x, y in ((self._keys, keys), (self._slots, slots)))
             self._ids, self._counts = np.concatenate([self._ids, ids]), np.concatenate([self._counts, counts])
         firsts = np.cumsum(self._counts) - self._counts
         own = slots[inverse]

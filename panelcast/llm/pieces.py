@@ -22,7 +22,7 @@ from panelcast.llm import text
 from panelcast.llm.memo import Memo
 from panelcast.session import ship_package
 
-CHUNK_BYTES, CACHE_BITS = 1 << 22, 20
+CHUNK_BYTES, NEW_BYTES, CACHE_BITS = 1 << 21, 1 << 19, 20
 BLANK = "▁"
 NEVER = np.iinfo(np.int64).max
 _workers = {}
@@ -64,11 +64,12 @@ class Vocabulary:
                     self.born[k] = NEVER
         self.pairs = np.array(sorted(pairs), np.int64)
         self.joined = np.array([pairs[k] for k in sorted(pairs)], np.int64)
-        pieces = [b"" for _ in ids]
-        for i, name in names.items():
-            pieces[i] = bytes([int(name[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) else name.replace(BLANK, " ").encode()
-        self.sizes = np.array([len(x) for x in pieces])
-        self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.bytes_of = [bytes([int(name[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i)
+                         else name.replace(BLANK, " ").encode() for i, name in names.items()]
+
+    def text(self, ids: np.ndarray) -> str:
+        """The text of one document's ids, without the blank that encoding puts before it."""
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
     def stays_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging the text of nodes ``a`` and ``b`` leaves just these two.
@@ -124,6 +125,13 @@ class Encoder:
         self.answers = np.zeros(1 << CACHE_BITS, bool)
 
     def __call__(self, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the segments and how many each has; takes about ``NEW_BYTES`` at a time."""
+        run = np.cumsum([len(x) for x in segments]) // NEW_BYTES
+        cuts = np.flatnonzero(np.diff(run, prepend=-1, append=run[-1] + 1)).tolist()
+        found = [self._encoded(segments[a:b]) for a, b in itertools.pairwise(cuts)]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _encoded(self, segments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         codes = np.frombuffer(b"\0".join([*segments, b""]).decode().replace(" ", BLANK).encode("utf-32-le"), np.uint32)
         ends = np.flatnonzero(codes == 0)  # a NUL is never part of a segment of more than itself
         if len(ends) > len(segments):
@@ -134,7 +142,8 @@ class Encoder:
         symbols[ends] = 0
         starts, pieces = self._edges(symbols)
         other = np.flatnonzero(symbols == 1)
-        last = self._relax(symbols, ends, np.concatenate([starts, other]), np.concatenate([pieces, np.full(len(other), -1)]))
+        last = self._relax(symbols, ends, np.concatenate([starts, other.astype(np.int32)]),
+                           np.concatenate([pieces, np.full(len(other), -1, np.int32)]))
         return self._ids(codes, ends, last)
 
     def _edges(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +155,7 @@ class Encoder:
         order = np.argsort(rank, kind="stable")
         padded = np.concatenate([symbols, np.zeros(self.depth, np.int64)])
         low, high = self._search(padded, order, False), self._search(padded, order, True)
-        return order[text.ranges(low, high - low)], np.repeat(np.arange(len(low)), high - low)
+        return order[text.ranges(low, high - low)].astype(np.int32), np.repeat(np.arange(len(low), dtype=np.int32), high - low)
 
     def _search(self, padded: np.ndarray, order: np.ndarray, behind: bool) -> np.ndarray:
         """The first suffix in order that is not before each piece, or ``behind`` all that start so."""
@@ -237,25 +246,32 @@ def load(spark: SparkSession, model_file: str):
 
 
 def encode(docs: DataFrame, vocabulary, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """``docs`` with the piece ids of whole texts in a column ``ids_col``.  Null and empty texts have
-    none.  Equals the library's own encoding for models that neither normalize text nor drop
-    blanks and whose pieces hold no control characters."""
+    """``docs`` with the piece ids of whole texts in a column ``ids_col`` and, in a column restored,
+    whether decoding them gives the text back (a literal U+2581 comes back as a blank).
+
+    Null and empty texts have no ids.  Equals the library's own encoding for models that neither
+    normalize text nor drop blanks and whose pieces hold no control characters."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        if vocabulary.value not in _workers:
-            _workers[vocabulary.value] = Memo(Encoder(vocabulary.value))
+        own = vocabulary.value
+        if own not in _workers:
+            _workers[own] = Memo(Encoder(own))
         texts = texts.fill_null("")
         marked = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise(" ", texts, ""))
-        parts, ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for _, bounds, data in text.chunks(marked, CHUNK_BYTES):
+        parts, ends, restored = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
+        for first, bounds, data in text.chunks(marked, CHUNK_BYTES):
             starts, stops = _segments(bounds, data) if len(data) else (np.zeros(0, np.int64),) * 2
-            ids, counts = _workers[vocabulary.value].encode(data, starts, stops)
+            ids, counts = _workers[own].encode(data, starts, stops)
+            cuts = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, bounds)]
+            restored += [own.text(ids[a:b]) == texts[first + k].as_py() for k, (a, b) in enumerate(itertools.pairwise(cuts.tolist()))]
             parts.append(ids)
-            ends.append(ends[-1][-1] + np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, bounds[1:])])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(parts)))
+            ends.append(ends[-1][-1] + cuts[1:])
+        ids = pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(parts)))
+        return pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["ids", "restored"])
 
-    return docs.withColumn(ids_col, ids_of(text_col))
+    found = docs.withColumn("_found", ids_of(text_col))
+    return found.withColumns({ids_col: F.col("_found.ids"), "restored": F.col("_found.restored")}).drop("_found")
 
 
 def decode(docs: DataFrame, vocabulary, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -263,12 +279,6 @@ def decode(docs: DataFrame, vocabulary, ids_col: str = "ids", text_col: str = "d
 
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
-        own = vocabulary.value
-        flat = ids.flatten().to_numpy()
-        sizes = own.sizes[flat]
-        data = own.bytes[text.ranges((np.cumsum(own.sizes) - own.sizes)[flat], sizes)].tobytes()
-        counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
-        return pa.array([data[a:b].decode("utf-8", "replace")[1:] for a, b in itertools.pairwise(ends)], pa.string())
+        return pa.array([vocabulary.value.text(x.values.to_numpy()) if x.is_valid else "" for x in ids], pa.string())
 
     return docs.withColumn(text_col, text_of(ids_col))

@@ -113,6 +113,5 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_pieces(docs: DataFrame) -> DataFrame:
     """doc_id, n_pieces, restored and ids of whole texts, with the model in TOKENIZER_DIR."""
     vocabulary = pieces.load(docs.sparkSession, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    both = pieces.decode(pieces.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_pieces"),
-                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"), "ids")
+    found = pieces.encode(docs.select("doc_id", "text"), vocabulary)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "restored", "ids")

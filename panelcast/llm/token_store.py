@@ -28,7 +28,7 @@ from panelcast.llm import text
 from panelcast.llm.memo import Memo
 from panelcast.session import ship_package
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 SAMPLE_DOCS, SAMPLE_BYTES, DICTIONARY_BYTES = 1000, 4096, 1 << 16
 _BLOCKS = ("part int, start long, doc_ids array<long>, offsets array<long>, counts array<int>, dictionary long, "
            "width int, data binary")
