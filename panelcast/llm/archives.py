@@ -21,8 +21,7 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from panelcast.llm.store import written
-from panelcast.session import ship_package
+from panelcast.llm.store import prepare, written
 
 # Fields of a record's header line, by version; only the first one may hold blanks.
 ARC_FIELDS = {
@@ -47,14 +46,14 @@ def read_arc(files: DataFrame) -> DataFrame:
     ``resource``), uri, ip, date (ISO 8601), mime, head (HTTP headers, null for a resource), payload
     and digest (SHA-1 in base 32).  A body shorter than declared or an unreadable header line raises
     an error that names the file."""
-    ship_package(files.sparkSession)
+    prepare(files.sparkSession)
     return files.mapInArrow(lambda batches: _batches(_arc_records, batches, _CAPTURE), _ddl(_CAPTURE))
 
 
 def read_warc(files: DataFrame) -> DataFrame:
     """The records of WARC files: record_id, record_type, uri, date, digest (SHA-1 in hexadecimal),
     refers_to (the record that a revisit repeats), head and payload."""
-    ship_package(files.sparkSession)
+    prepare(files.sparkSession)
     return files.mapInArrow(lambda batches: _batches(_warc_records, batches, _WARC), _ddl(_WARC))
 
 

@@ -17,8 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from panelcast.llm import text
-from panelcast.llm.store import written
-from panelcast.session import ship_package
+from panelcast.llm.store import prepare, written
 
 TABLE_BITS = 24
 COMMON = 20
@@ -39,7 +38,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     shorter than ``seed_words`` is one seed.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
     asked = items.select(F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
     asked = written(asked.mapInArrow(_item_words(seed_words), "item_id long, item long, words array<long>, seeds array<long>")

@@ -16,8 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from panelcast.llm import text
-from panelcast.llm.store import written
-from panelcast.session import ship_package
+from panelcast.llm.store import prepare, written
 
 LENGTHS = (4, 3, 2, 1)
 WORD, ENTRIES = 0, {0: 1 << 18, 4: 1 << 16, 3: 1 << 15, 2: 1 << 13, 1: 1 << 11}
@@ -47,7 +46,7 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     With L languages, at most 2**18 words and 2**16, 2**15, 2**13 and 2**11 n-grams of four to one
     letters are kept in all: each must make up L in that many of the words or n-grams of one."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
     counts = labelled.mapInArrow(_tally, "lang string, kind int, key long, n long")
     counts = written(counts.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")), "frequencies")
@@ -70,7 +69,7 @@ def identify(docs: DataFrame, languages: Languages, text_col: str = "text") -> D
     """``docs`` with two more columns: lang_pred, the most probable language, and score, its
     probability from 0 to 1.  A text without letters, null ones included, is ``und`` with score 0;
     so is any text if there was nothing to learn from."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(languages)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructType
 
 from panelcast.llm import text
-from panelcast.llm.store import written
-from panelcast.session import ship_package
+from panelcast.llm.store import prepare, written
 
 _RUN = "key long, docs long, doc_id long, version long, line int"
 
@@ -36,7 +35,7 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     (a zlib-compressed bitmap, one bit a line, first line in the highest bit; lines beyond its end
     stay).  Rows with equal ids count as one document, and so do all rows without an id.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("version"),
                          F.col(text_col).alias("text"))
     hashed = written(source.mapInArrow(_hasher(min_chars), "key long, doc_id long, version long, line int"), "lines")

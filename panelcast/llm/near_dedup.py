@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelcast.llm import text
 from panelcast.llm.components import connected_components
-from panelcast.llm.store import written
-from panelcast.session import ship_package
+from panelcast.llm.store import prepare, written
 
 BANDS, BAND_BINS = 24, 4
 BINS = BANDS * BAND_BINS
@@ -71,7 +70,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     their own sets; rows without an id are kept and are found only as exact copies.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = written(source.mapInArrow(_signer(words), "doc_id long, n_shingles long, print long, bands array<long>"),
                      "signatures")

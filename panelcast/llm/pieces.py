@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from panelcast.llm import text
 from panelcast.llm.memo import Memo
-from panelcast.session import ship_package
+from panelcast.llm.store import prepare
 
 CHUNK_BYTES, NEW_BYTES, CACHE_BITS = 1 << 21, 1 << 19, 20
 BLANK = "▁"
@@ -241,7 +241,7 @@ def _segments(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def load(spark: SparkSession, model_file: str):
     """The vocabulary of a SentencePiece BPE model, broadcast to all tasks."""
-    ship_package(spark)
+    prepare(spark)
     return spark.sparkContext.broadcast(Vocabulary(model_file))
 
 

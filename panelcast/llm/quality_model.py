@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from panelcast.llm import text
-from panelcast.session import ship_package
+from panelcast.llm.store import prepare
 
 CELL_BITS, DIMS, ENTRIES = 12, 64, 4
 CELLS = 1 << CELL_BITS
@@ -52,7 +52,7 @@ def learn(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col
     ``labels`` has the id and a label of 0 or 1; nulls are left out, and of several labels of one id
     the smallest counts.  At most ``SAMPLE`` labelled documents are used, those with the smallest
     hash of their id.  With no labels every score is 0.5."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     vectors = word_vectors(docs, text_col)
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min(label_col).alias("_label"))
     chosen = chosen.orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE)
@@ -159,7 +159,7 @@ def _fitted(vectors: np.ndarray, x: np.ndarray, y: np.ndarray) -> Classifier:
 def classify(docs: DataFrame, model: Classifier, text_col: str = "text") -> DataFrame:
     """``docs`` with one more column, score: how likely label 1 is, from 0 to 1.  Null texts count as
     empty ones."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from panelcast.llm import perplexity, text
-from panelcast.llm.store import written
-from panelcast.session import ship_package
+from panelcast.llm.store import prepare, written
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -26,7 +25,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     widened by ``spread`` times their distance on either side; documents that failed do not count
     for the quartiles.  Rows without a language form one of their own.  Null texts have no words.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(perplexity.learn(docs, text_col))
 
     @F.arrow_udf(", ".join(f"{c} long" for c in MEASURES) + ", surprise double")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from panelcast.llm import text
 from panelcast.llm.memo import Memo
-from panelcast.session import ship_package
+from panelcast.llm.store import prepare
 
 CHUNK_BYTES = 1 << 21
 SAMPLE_DOCS, SAMPLE_BYTES, DICTIONARY_BYTES = 1000, 4096, 1 << 16
@@ -60,7 +60,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | Non
     The dictionary is trained on at most ``SAMPLE_DOCS`` documents of up to ``SAMPLE_BYTES`` bytes.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = spark.sparkContext.broadcast(file.read())
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
@@ -79,7 +79,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | Non
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
     """Every document of a store: doc_id, start (the ids of all documents before it) and ids, as
     little-endian unsigned 32-bit integers in one binary value."""
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(bytes(spark.read.parquet(f"{path}/dictionary").first().data))
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
     sizes = blocks.groupBy("part").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda s, n: s + n)).alias("size"))
