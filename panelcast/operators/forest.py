@@ -63,8 +63,7 @@ def _metric_aggs(label: str = "label", pred: str = "prediction"):
     err = F.col(label) - F.col(pred)
     return [F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"),
             F.avg(F.abs(err)).alias("mae"), F.sum(err * err).alias("_sse"),
-            (F.sum(F.col(label) * F.col(label)) - F.sum(F.col(label)) * F.sum(F.col(label)) / F.count(F.lit(1)))
-            .alias("_sst")]
+            (F.var_pop(label) * F.count(label)).alias("_sst")]
 
 
 def r2_expr() -> F.Column:
@@ -134,16 +133,18 @@ def model_gain(comparison: DataFrame, keys=("symbol",), baseline: str = "ARIMA",
         gain = (c - b) if m == "r2" else (b - c)
         pct = F.when(F.abs(b) == 0, F.lit(0.0)).otherwise(100.0 * gain / F.abs(b))
         entries.append(F.struct(F.lit(m).alias("metric"), gain.alias("gain"), pct.alias("gain_pct")))
-    winner = F.when(F.col("c_rmse") < F.col("b_rmse"), F.lit(challenger)).otherwise(F.lit(baseline))
+    better = (F.col("c_rmse") < F.col("b_rmse")) | (F.col("b_rmse").isNull() & F.col("c_rmse").isNotNull())
+    winner = F.when(better, F.lit(challenger)).otherwise(F.lit(baseline))
     return wide.select(*keys, F.inline(F.array(*entries)), winner.alias("winner"))
 
 
 def comparison_metrics(scored: DataFrame, keys=("symbol",), model: str = "model") -> DataFrame:
     """rmse, mae, r2 per key and model, and the lower-RMSE winner per key
-    (ties to 'ARIMA')."""
+    (ties to 'ARIMA'; a model without predictions never wins)."""
     m = scored.groupBy(*keys, model).agg(*_metric_aggs()).select(
         *keys, model, "rmse", "mae", r2_expr().alias("r2"))
     w = Window.partitionBy(*keys)
-    best = F.min_by(F.col(model), F.struct(F.col("rmse"), F.when(F.col(model) == "ARIMA", 0).otherwise(1))).over(w)
+    order = F.when(F.col("rmse").isNotNull(), F.struct("rmse", F.when(F.col(model) == "ARIMA", 0).otherwise(1)))
+    best = F.min_by(F.col(model), order).over(w)
     return m.withColumn("winner", best)
 

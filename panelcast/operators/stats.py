@@ -139,15 +139,19 @@ def spearman_pairs(df: DataFrame, cols, keys=("symbol",), pairs=None) -> DataFra
 def pearson_pairs(df: DataFrame, cols, keys=("symbol",), complete_rows: bool = True) -> DataFrame:
     """Pearson r per key and unordered pair (col_a before col_b in ``cols``).
 
-    With ``complete_rows`` only rows where every column is present count."""
-    src = df.na.drop("any", subset=list(cols)) if complete_rows else df
+    With ``complete_rows`` only rows where every column is present count; a key
+    without any keeps its pairs, with n = 0 and a NULL r."""
+    complete = F.lit(True)
+    for c in cols if complete_rows else ():
+        complete = complete & F.col(c).isNotNull()
+    src = df.select(*keys, complete.alias("_complete"), *[F.when(complete, F.col(c)).alias(c) for c in cols])
     pairs = list(itertools.combinations(cols, 2))
     aggs = []
     for a, b in pairs:
         aggs.append(pearson_expr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"r__{a}__{b}"))
         if not complete_rows:
             aggs.append(F.count_if(F.col(a).isNotNull() & F.col(b).isNotNull()).alias(f"n__{a}__{b}"))
-    wide = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *aggs)
+    wide = src.groupBy(*keys).agg(F.count_if("_complete").alias("_n"), *aggs)
     entries = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                                  (F.col("_n") if complete_rows else F.col(f"n__{a}__{b}")).alias("n"),
                                  F.col(f"r__{a}__{b}").alias("r")) for a, b in pairs])

@@ -182,7 +182,7 @@ WITH bars AS ({CLEAN_BARS_SQL}), r AS (
 SELECT symbol, trade_date,
   CASE WHEN r IS NULL THEN NULL WHEN r > 0.025 THEN 1 ELSE 0 END AS target_binary,
   CASE WHEN r IS NULL THEN NULL WHEN r < -0.025 THEN 0 WHEN r > 0.025 THEN 2 ELSE 1 END AS target_multiclass,
-  least(greatest(r, -0.30), 0.30) AS target_reg
+  CASE WHEN r IS NOT NULL THEN least(greatest(r, -0.30), 0.30) END AS target_reg
 FROM r
 """
 

@@ -172,7 +172,7 @@ def comparison_scores(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
     d = fc.differencing_order(fc.adf_tests(trunc))
     fits = materialize(fc.order_search_fits(trunc.join(d.select("symbol", "d"), "symbol")))
     orders = fits.drop("fit")
-    steps = FORECAST_STEPS + TEST_WEEKS
+    steps = trunc.agg(F.max(F.size("weeks") - F.col("n_before"))).first()[0] or 0
     # The chosen fits were made on these same closes: forecast from them.
     fcst = fc.forecast(trunc.select("symbol", "closes").join(fits.select("symbol", "p", "d", "q", "fit"),
                                                              "symbol"), steps)

@@ -324,18 +324,18 @@ FROM ({SPEARMAN_MATRIX_SQL}) WHERE col_b = 'change'
 """
 
 PEARSON_MATRIX_SQL = f"""
-WITH b AS (SELECT * FROM ({CLEAN_BARS_SQL}) WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
-  AND close IS NOT NULL AND volume IS NOT NULL AND open_interest IS NOT NULL),
+WITH b AS (SELECT *, open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+    AND volume IS NOT NULL AND open_interest IS NOT NULL AS complete FROM ({CLEAN_BARS_SQL})),
 cols AS (SELECT * FROM (VALUES (1, 'open'), (2, 'high'), (3, 'low'), (4, 'close'), (5, 'volume'),
                                (6, 'open_interest')) t(i, c)),
 long AS (
   SELECT symbol, ca.c AS col_a, cb.c AS col_b,
-    CASE ca.c WHEN 'open' THEN open WHEN 'high' THEN high WHEN 'low' THEN low WHEN 'close' THEN close
-      WHEN 'volume' THEN volume ELSE open_interest END AS x,
+    CASE WHEN complete THEN CASE ca.c WHEN 'open' THEN open WHEN 'high' THEN high WHEN 'low' THEN low
+      WHEN 'close' THEN close WHEN 'volume' THEN volume ELSE open_interest END END AS x,
     CASE cb.c WHEN 'open' THEN open WHEN 'high' THEN high WHEN 'low' THEN low WHEN 'close' THEN close
       WHEN 'volume' THEN volume ELSE open_interest END AS y
   FROM b, cols ca, cols cb WHERE ca.i < cb.i)
-SELECT symbol, col_a, col_b, count(*) AS n,
+SELECT symbol, col_a, col_b, count(x) AS n,
   CASE WHEN regr_sxx(y, x) * regr_syy(y, x) > 0 THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS r
 FROM long GROUP BY symbol, col_a, col_b
 """
