@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.session import scratch_path, ship_package
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def prepare(spark: SparkSession) -> None:
