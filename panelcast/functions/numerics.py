@@ -1,8 +1,6 @@
-"""Small numeric kernels in numpy: distribution tails and least squares.
+"""Tail probabilities of Student's t, for pandas UDFs on already-aggregated rows.
 
-Used inside pandas UDFs on already-aggregated rows, or inside per-series
-kernels.  Written from the standard formulas (continued fraction for the
-regularized incomplete beta function; MacKinnon's response surfaces).
+The regularized incomplete beta function is computed by its continued fraction.
 """
 
 from __future__ import annotations
@@ -69,49 +67,3 @@ def t_two_sided_pvalue(t: pd.Series, df: pd.Series) -> pd.Series:
     out = [t_two_sided_scalar(float(a), float(b)) if pd.notna(a) and pd.notna(b) else float("nan")
            for a, b in zip(t, df)]
     return pd.Series(out, index=t.index, dtype="float64")
-
-
-def norm_cdf(x: float) -> float:
-    return 0.5 * math.erfc(-x / math.sqrt(2.0))
-
-
-# MacKinnon (1994) response-surface constants for the Dickey-Fuller
-# distribution of one series with a constant and no trend: the statistic
-# range, the switch point, and polynomial coefficients (ascending powers)
-# of the normal quantile for the small-p and large-p sides.
-ADF_C_TAU_MIN = -18.83
-ADF_C_TAU_MAX = 2.74
-ADF_C_TAU_STAR = -1.61
-ADF_C_SMALLP = (2.1659, 1.4412, 0.038269)
-ADF_C_LARGEP = (1.7339, 0.93202, -0.12745, -0.010368)
-
-
-def mackinnon_pvalue(stat: float) -> float:
-    """Approximate p-value of an ADF statistic (constant, one series)."""
-    if stat is None or math.isnan(stat):
-        return float("nan")
-    if stat > ADF_C_TAU_MAX:
-        return 1.0
-    if stat < ADF_C_TAU_MIN:
-        return 0.0
-    coef = ADF_C_SMALLP if stat <= ADF_C_TAU_STAR else ADF_C_LARGEP
-    z = sum(c * stat ** i for i, c in enumerate(coef))
-    return norm_cdf(z)
-
-
-def ols(y: np.ndarray, X: np.ndarray):
-    """Least squares: coefficients, residual sum of squares and standard errors."""
-    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
-    resid = y - X @ beta
-    ssr = float(resid @ resid)
-    n, k = X.shape
-    dof = max(n - k, 1)
-    xtx_inv = np.linalg.pinv(X.T @ X)
-    se = np.sqrt(np.maximum(np.diag(xtx_inv) * ssr / dof, 0.0))
-    return beta, ssr, se
-
-
-def ols_aic(ssr: float, n: int, k: int) -> float:
-    """AIC of a Gaussian linear model with k coefficients."""
-    llf = -n / 2.0 * (math.log(2 * math.pi) + math.log(max(ssr, 1e-300) / n) + 1.0)
-    return -2.0 * llf + 2.0 * k

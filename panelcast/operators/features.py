@@ -83,13 +83,16 @@ def bar_shape(bars: DataFrame) -> DataFrame:
 
 
 def sampling_interval(df: DataFrame, keys=("symbol",), ts: str = "trade_date") -> DataFrame:
-    """Median gap in seconds between sorted non-null dates (repeats give 0)."""
-    w = series_window(keys, ts)
-    gaps = (df.where(F.col(ts).isNotNull())
-            .withColumn("_gap", F.datediff(F.col(ts), F.lag(ts, 1).over(w)).cast("double") * 86400.0))
-    return (gaps.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n_dates"),
-                 F.median("_gap").alias("median_gap_s")))
+    """Median gap in seconds between sorted non-null dates (repeats give 0).
+
+    Rows are counted per date first, so what is sorted is as long as the calendar."""
+    dates = df.where(F.col(ts).isNotNull()).groupBy(*keys, ts).agg(F.count(F.lit(1)).alias("_n"))
+    gap = F.datediff(F.col(ts), F.lag(ts, 1).over(series_window(keys, ts))).cast("double") * 86400.0
+    gaps = dates.withColumn("_gap", gap).select(*keys, "_n", F.inline(F.array(
+        F.struct(F.col("_gap"), F.lit(1).cast("bigint").alias("_times"), F.col("_n").alias("_dates")),
+        F.struct(F.lit(0.0).alias("_gap"), (F.col("_n") - 1).alias("_times"), F.lit(0).cast("bigint").alias("_dates")))))
+    return gaps.groupBy(*keys).agg(F.sum("_dates").alias("n_dates"),
+                                   F.percentile("_gap", 0.5, F.col("_times")).alias("median_gap_s"))
 
 
 # --------------------------------------------------------- weekly study frame
@@ -141,18 +144,25 @@ SUPERVISED_FEATURES = ["open", "high", "low", "close", "volume", "temp_max", "pr
 SUPERVISED_COLUMNS = ["symbol", "week_end", "target_week", "label"] + SUPERVISED_FEATURES
 
 
-def supervised_frame(panel: DataFrame, keep_unlabeled: bool = False) -> DataFrame:
-    """Next row's close as label, with lagged features, in one window pass.
-
-    Rows missing a feature are dropped; rows missing the label too unless
-    ``keep_unlabeled`` (to score the newest row)."""
+def supervised_rows(panel: DataFrame) -> DataFrame:
+    """Every weekly row with its lagged features and, as label, the next row's
+    close, in one window pass."""
     w = series_window(("symbol",), "week_end")
     cols = {"label": F.lead("close", 1).over(w), "target_week": F.lead("week_end", 1).over(w),
             **lag_columns(SUPERVISED_LAGS, w),
             "hl_pct": 100.0 * safe_div(F.col("high") - F.col("low"), F.col("open"))}
-    out = panel.withColumns(cols)
-    required = SUPERVISED_FEATURES + ([] if keep_unlabeled else ["label"])
-    return out.na.drop("any", subset=required).select(*SUPERVISED_COLUMNS)
+    return panel.withColumns(cols).select(*SUPERVISED_COLUMNS)
+
+
+def supervised_frame(panel: DataFrame) -> DataFrame:
+    """The rows of :func:`supervised_rows` that miss neither label nor feature."""
+    return supervised_rows(panel).na.drop("any", subset=[*SUPERVISED_FEATURES, "label"])
+
+
+def newest_rows(panel: DataFrame) -> DataFrame:
+    """Each symbol's last weekly row with its features, complete or not."""
+    last = F.max("week_end").over(Window.partitionBy("symbol"))
+    return supervised_rows(panel).withColumn("_last", last).where(F.col("week_end") == F.col("_last")).drop("_last")
 
 
 def holdout_split(frame: DataFrame, test_size: int = 20, keys=("symbol",), ts: str = "week_end") -> DataFrame:

@@ -48,39 +48,36 @@ def load_model(path: str):
     return RandomForestRegressionModel.load(path)
 
 
-def impurity_importance(spark: SparkSession, model, features) -> DataFrame:
-    """Normalized total variance reduction per feature, rank 1 largest
-    (ties by name).  The vector has one entry per feature, so it is small
-    model metadata, not data."""
-    imp = model.featureImportances.toArray()
-    rows = [(f, float(imp[i])) for i, f in enumerate(features)]
-    df = spark.createDataFrame(rows, "feature string, importance double")
-    w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
-    return df.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
-def _metric_aggs(label: str = "label", pred: str = "prediction"):
-    err = F.col(label) - F.col(pred)
-    return [F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"),
-            F.avg(F.abs(err)).alias("mae"), F.sum(err * err).alias("_sse"),
-            (F.var_pop(label) * F.count(label)).alias("_sst")]
-
-
-def r2_expr() -> F.Column:
-    sst, sse = F.col("_sst"), F.col("_sse")
-    return (F.when(sst <= 0, F.when(sse == 0, 1.0).otherwise(0.0))
-            .otherwise(1.0 - sse / sst))
+def impurity_importance(nodes: DataFrame, features) -> DataFrame:
+    """Variance reduction of all splits on each feature, over all trees, as a share of the total;
+    rank 1 largest, ties by name.  ``nodes`` is the forest's node table."""
+    names = F.array(*map(F.lit, features))
+    used = nodes.where(F.col("left") >= 0).groupBy(F.get(names, F.col("feature")).alias("feature")).agg(
+        F.sum(F.col("gain") * F.col("cover")).alias("_sum"))
+    every = nodes.sparkSession.range(1).select(F.explode(names).alias("feature"))
+    share = F.coalesce(F.try_divide(F.col("_sum"), F.sum("_sum").over(Window.partitionBy())), F.lit(0.0))
+    return every.join(used, "feature", "left").select("feature", share.alias("importance")).withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), "feature")).cast("int"))
+
+
+def scores(label: str, prediction: str, prefix: str = "") -> list[F.Column]:
+    """RMSE, MAE and R-squared as aggregates; for constant labels R-squared is
+    1 without an error and 0 otherwise."""
+    err = F.col(label) - F.col(prediction)
+    sse, sst = F.sum(err * err), F.var_pop(label) * F.count(label)
+    r2 = F.when(sst <= 0, F.when(sse == 0, 1.0).otherwise(0.0)).otherwise(1.0 - F.try_divide(sse, sst))
+    return [F.sqrt(F.avg(err * err)).alias(f"{prefix}rmse"), F.avg(F.abs(err)).alias(f"{prefix}mae"), r2.alias(f"{prefix}r2")]
 
 
 def regression_metrics(pred: DataFrame, keys=("symbol",), by=("split",), label: str = "label",
                        prediction: str = "prediction", all_label: str = "*") -> DataFrame:
     """n, RMSE, MAE and R-squared per key and split, plus the same over all
     keys per split under key ``all_label``."""
-    per = pred.groupBy(*keys, *by).agg(*_metric_aggs(label, prediction))
-    tot = pred.groupBy(*by).agg(*_metric_aggs(label, prediction))
+    found = [F.count(F.lit(1)).alias("n"), *scores(label, prediction)]
+    per = pred.groupBy(*keys, *by).agg(*found)
+    tot = pred.groupBy(*by).agg(*found)
     tot = tot.select(*[F.lit(all_label).alias(k) for k in keys], *tot.columns)
-    both = per.unionByName(tot)
-    return both.select(*keys, *by, "n", "rmse", "mae", r2_expr().alias("r2"))
+    return per.unionByName(tot).select(*keys, *by, "n", "rmse", "mae", "r2")
 
 
 def error_band(pred: DataFrame, keys=("symbol",), ts: str = "week_end", label: str = "label",
@@ -115,36 +112,13 @@ def standardize(frame: DataFrame, features, keys=("symbol",), ts: str = "week_en
     return with_stats.where(F.col("_nfit") > 0).select(*keys, ts, F.inline(F.array(*entries)))
 
 
-METRICS = ("rmse", "mae", "r2")
-
-
-def model_gain(comparison: DataFrame, keys=("symbol",), baseline: str = "ARIMA",
-               challenger: str = "Random Forest") -> DataFrame:
-    """Per key and metric: improvement of the challenger over the baseline
-    (lower is better for rmse and mae, higher for r2), in percent of the
-    baseline's absolute value (0 when that is 0), and the lower-RMSE
-    winner (ties to the baseline)."""
-    wide = comparison.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("model") == baseline, F.col(m))).alias(f"b_{m}") for m in METRICS],
-        *[F.max(F.when(F.col("model") == challenger, F.col(m))).alias(f"c_{m}") for m in METRICS])
-    entries = []
-    for m in METRICS:
-        b, c = F.col(f"b_{m}"), F.col(f"c_{m}")
-        gain = (c - b) if m == "r2" else (b - c)
-        pct = F.when(F.abs(b) == 0, F.lit(0.0)).otherwise(100.0 * gain / F.abs(b))
-        entries.append(F.struct(F.lit(m).alias("metric"), gain.alias("gain"), pct.alias("gain_pct")))
-    better = (F.col("c_rmse") < F.col("b_rmse")) | (F.col("b_rmse").isNull() & F.col("c_rmse").isNotNull())
-    winner = F.when(better, F.lit(challenger)).otherwise(F.lit(baseline))
-    return wide.select(*keys, F.inline(F.array(*entries)), winner.alias("winner"))
-
-
-def comparison_metrics(scored: DataFrame, keys=("symbol",), model: str = "model") -> DataFrame:
-    """rmse, mae, r2 per key and model, and the lower-RMSE winner per key
-    (ties to 'ARIMA'; a model without predictions never wins)."""
-    m = scored.groupBy(*keys, model).agg(*_metric_aggs()).select(
-        *keys, model, "rmse", "mae", r2_expr().alias("r2"))
-    w = Window.partitionBy(*keys)
-    order = F.when(F.col("rmse").isNotNull(), F.struct("rmse", F.when(F.col(model) == "ARIMA", 0).otherwise(1)))
-    best = F.min_by(F.col(model), order).over(w)
-    return m.withColumn("winner", best)
-
+def compare_with_last_close(scored: DataFrame, keys=("symbol",), label: str = "label", last: str = "close",
+                            prediction: str = "prediction") -> DataFrame:
+    """Per key: errors of repeating the last close (base_) and of the forest (forest_), the forest's
+    gain in percent of the base RMSE (0 if that is 0), and which of the two has the lower RMSE (ties
+    to the last close)."""
+    both = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *scores(label, last, "base_"),
+                                     *scores(label, prediction, "forest_"))
+    gain = F.coalesce(F.try_divide(100.0 * (F.col("base_rmse") - F.col("forest_rmse")), F.col("base_rmse")), F.lit(0.0))
+    winner = F.when(F.col("forest_rmse") < F.col("base_rmse"), "Random Forest").otherwise("Last close")
+    return both.withColumns({"gain_pct": gain, "winner": winner})

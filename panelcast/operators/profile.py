@@ -8,8 +8,8 @@ built from a handful of passes that all aggregate with map-side combining:
 * one grouping on the full row for exact duplicates,
 * one long (unpivoted) pass for interquartile fences.
 
-Only the exact quartiles need a group's values together; they are computed
-as a window aggregate over (group, column), which sorts and spills.
+Exact quartiles are found from counts per distinct value, slice by slice, so a
+group of any size spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.columns import nan_to_null, safe_div
+from panelcast.operators.quantiles import exact_quantiles, positions
 from panelcast.operators.stats import pearson_expr
 
 
@@ -84,18 +85,28 @@ def unpivot_numeric(df: DataFrame, keys, cols, extra=()) -> DataFrame:
     return df.select(*keys, *extra, F.inline(entries))
 
 
-def iqr_outliers(df: DataFrame, keys, cols, k: float = 1.5, chunk_col: str | None = None) -> DataFrame:
+def _outside(low, high, k: float) -> Column:
+    spread = high - low
+    return (F.col("value") < low - k * spread) | (F.col("value") > high + k * spread)
+
+
+def iqr_outliers(df: DataFrame, keys, cols, k: float = 1.5) -> DataFrame:
     """Per group and column: values strictly outside [q1 - k IQR, q3 + k IQR]
-    with exact interpolated quartiles of the non-null values.  With
-    ``chunk_col`` the fences are computed per chunk and counts summed."""
-    part = [*keys, *([chunk_col] if chunk_col else [])]
-    long = unpivot_numeric(df, keys, cols, extra=[chunk_col] if chunk_col else [])
-    w = Window.partitionBy(*part, "column_name")
-    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.75))).over(w)
-    fenced = long.withColumn("_q", q)
-    iqr = F.col("_q")[1] - F.col("_q")[0]
-    out = F.count_if((F.col("value") < F.col("_q")[0] - k * iqr) | (F.col("value") > F.col("_q")[1] + k * iqr))
-    return fenced.groupBy(*part, "column_name").agg(out.alias("n_outliers"))
+    with exact interpolated quartiles of the non-null values.  Equal values
+    are counted first, and no task needs all values of a group."""
+    part = [*keys, "column_name"]
+    counts = unpivot_numeric(df, keys, cols).groupBy(*part, "value").agg(F.count(F.lit(1)).alias("n"))
+    fenced = counts.join(exact_quantiles(counts, part, [0.25, 0.75]), part, "left")
+    outside = _outside(F.col("quantiles")[0], F.col("quantiles")[1], k)
+    return fenced.groupBy(*part).agg(F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("n_outliers"))
+
+
+def chunk_outliers(df: DataFrame, keys, cols, k: float = 1.5) -> DataFrame:
+    """The same for groups of few rows each, whose values fit in one task."""
+    part = [*keys, "column_name"]
+    quartiles = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).over(Window.partitionBy(*part))
+    fenced = unpivot_numeric(df, keys, cols).withColumn("_q", quartiles)
+    return fenced.groupBy(*part).agg(F.count_if(_outside(F.col("_q")[0], F.col("_q")[1], k)).alias("n_outliers"))
 
 
 def iqr_outlier_table(df: DataFrame, keys, cols, k: float = 1.5) -> DataFrame:
@@ -191,7 +202,7 @@ def chunk_partials(df: DataFrame, keys, cols, chunk_col: str) -> DataFrame:
     """Per group and chunk: rows, IQR outliers with the chunk's own fences,
     and the profiler's correlation with its weight (complete rows - 1).
     Partials of different chunks merge with :func:`merge_chunk_partials`."""
-    outl = (iqr_outliers(df, keys, cols, chunk_col=chunk_col)
+    outl = (chunk_outliers(df, [*keys, chunk_col], cols)
             .groupBy(*keys, chunk_col).agg(F.sum("n_outliers").alias("outliers")))
     comp = complete_rows(cols)
     per_chunk = df.groupBy(*keys, chunk_col).agg(
@@ -223,8 +234,7 @@ def merge_chunk_partials(partials: DataFrame, keys, n_cols: int) -> DataFrame:
 def chunked_profile(df: DataFrame, keys, cols, order_cols, chunk_rows: int = 1000) -> DataFrame:
     """Outliers with fences per arrival chunk, and the profiler's correlation
     per chunk weighted by complete rows - 1, as a chunked reader computes them."""
-    w = Window.partitionBy(*keys).orderBy(*order_cols)
-    chunked = df.withColumn("_chunk", F.floor((F.row_number().over(w) - 1) / chunk_rows).cast("int"))
+    chunked = positions(df, keys, order_cols, "_at").withColumn("_chunk", F.floor(F.col("_at") / chunk_rows))
     return merge_chunk_partials(chunk_partials(chunked, keys, cols, "_chunk"), keys, len(cols)) \
         .select(*keys, "n_chunks", "outlier_ratio", "avg_correlation")
 

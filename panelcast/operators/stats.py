@@ -96,44 +96,26 @@ def pearson_expr(x: Column, y: Column) -> Column:
     return F.when(den > 0, safe_div(sxy, den))
 
 
-def pair_long(df: DataFrame, keys, pairs, row_id: str | None = None) -> DataFrame:
-    """One row per input row and column pair with both values non-null."""
-    entries = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-                        for a, b in pairs])
-    extra = [row_id] if row_id else []
-    return (df.select(*keys, *extra, F.inline(entries))
-            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
-
-
-def average_rank(value: str, part) -> Column:
-    """Average rank of ``value`` within ``part`` (ties share the mean rank).
-
-    Values are compared after rounding to 9 decimals, so numbers that are
-    equal up to summation order (means of the same values) are ties."""
-    v = F.round(F.col(value), 9)
-    w = Window.partitionBy(*part).orderBy(v)
-    ties = F.count(F.lit(1)).over(Window.partitionBy(*part, v))
+def average_rank(value: str, keys) -> Column:
+    """Average rank of ``value`` within its group (ties share the mean rank)."""
+    w = Window.partitionBy(*keys).orderBy(value)
+    ties = F.count(F.lit(1)).over(w.rangeBetween(Window.currentRow, Window.currentRow))
     return F.rank().over(w) + (ties - 1) / 2.0
 
 
 def spearman_pairs(df: DataFrame, cols, keys=("symbol",), pairs=None) -> DataFrame:
     """Spearman rho per key and ordered column pair (both directions and the
-    diagonal by default), over rows where both values are present."""
+    diagonal by default), over the rows where all of ``cols`` are present.
+    Each column is ranked once."""
     pairs = pairs or [(a, b) for a in cols for b in cols]
-    # Rank each unordered pair once; mirror for the other direction.
-    unordered = sorted({tuple(sorted(p, key=list(cols).index)) for p in pairs},
-                       key=lambda p: (list(cols).index(p[0]), list(cols).index(p[1])))
-    long = pair_long(df, keys, unordered)
-    part = [*keys, "col_a", "col_b"]
-    ranked = long.withColumns({"rx": average_rank("x", part), "ry": average_rank("y", part)})
-    res = (ranked.groupBy(*part)
-           .agg(F.count(F.lit(1)).alias("n"), pearson_expr(F.col("rx"), F.col("ry")).alias("rho")))
-    mirrored = res.where(F.col("col_a") != F.col("col_b")).select(
-        *keys, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "rho")
-    both = res.unionByName(mirrored)
-    wanted = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
-    return both.where(F.exists(wanted, lambda s: (s["a"] == F.col("col_a")) & (s["b"] == F.col("col_b"))))
+    ranked = df.select(*keys, *cols).na.drop("any", subset=list(cols))
+    ranked = ranked.select(*keys, *[average_rank(c, keys).alias(c) for c in cols])
+    unordered = {tuple(sorted(p)) for p in pairs}
+    wide = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[
+        pearson_expr(F.col(a), F.col(b)).alias(f"_{a}__{b}") for a, b in sorted(unordered)])
+    entries = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col("_{}__{}".format(*sorted((a, b)))).alias("rho"))
+               for a, b in pairs]
+    return wide.select(*keys, "n", F.inline(F.array(*entries)))
 
 
 def pearson_pairs(df: DataFrame, cols, keys=("symbol",), complete_rows: bool = True) -> DataFrame:

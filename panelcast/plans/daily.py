@@ -55,6 +55,11 @@ def direction_labels(spark: SparkSession, root: str) -> DataFrame:
     return indicators.direction_labels(_bars(spark, root))
 
 
+def soft_direction_label(spark: SparkSession, root: str) -> DataFrame:
+    """How clearly each bar's price rises over the next seven bars, from 0 to 1."""
+    return indicators.soft_direction_label(_bars(spark, root))
+
+
 def embargo_split(spark: SparkSession, root: str) -> DataFrame:
     return indicators.embargo_roles(_bars(spark, root).select("symbol", "trade_date")).select(
         "symbol", "trade_date", "role")

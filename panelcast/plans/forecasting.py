@@ -1,5 +1,5 @@
-"""Forecasting jobs: unit-root tests, ARIMA per symbol, the pooled
-regression forest, their evaluation and comparison.
+"""Forecasting jobs: the pooled regression forest of next week's close, its
+evaluation, its comparison with the last close, and the coming week's forecast.
 
 The weekly panel and supervised frame are computed from the raw tables and
 materialized once per job with a reliable checkpoint in the session's
@@ -8,11 +8,14 @@ checkpoint folder, since several branches of a job read them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators import explain
 from panelcast.operators import features as feat
-from panelcast.operators import forecast as fc
 from panelcast.operators import forest
 from panelcast.plans import weekly
 from panelcast.session import materialize as session_materialize
@@ -21,8 +24,6 @@ from panelcast.sources import versioned
 
 FEATURES = feat.SUPERVISED_FEATURES
 TEST_WEEKS = 20
-FORECAST_STEPS = 21
-MIN_COMPARISON_ROWS = 60
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -36,70 +37,18 @@ def split_frame(spark: SparkSession, root: str) -> DataFrame:
     return feat.holdout_split(weekly.supervised(spark, root), TEST_WEEKS)
 
 
-def weekly_series(spark: SparkSession, root: str) -> DataFrame:
-    return fc.close_series(weekly.weekly_panel(spark, root))
-
-
-# ------------------------------------------------------------------ ARIMA
-
-def adf_test(spark: SparkSession, root: str) -> DataFrame:
-    return fc.adf_tests(weekly_series(spark, root))
-
-
-def differencing_order(spark: SparkSession, root: str) -> DataFrame:
-    return fc.differencing_order(adf_test(spark, root))
-
-
-def _orders(series: DataFrame) -> DataFrame:
-    series = materialize(series)
-    d = fc.differencing_order(fc.adf_tests(series))
-    return fc.order_search(series.join(d.select("symbol", "d"), "symbol"))
-
-
-def arima_order_search(spark: SparkSession, root: str) -> DataFrame:
-    return _orders(weekly_series(spark, root))
-
-
-def _truncate(series: DataFrame, origin: DataFrame) -> DataFrame:
-    """Series values up to and including each symbol's ``origin`` week, and
-    the position of the origin in the full series."""
-    j = series.join(origin, "symbol")
-    keep = F.filter(F.arrays_zip("weeks", "closes"), lambda e: e["weeks"] <= F.col("origin"))
-    return j.select("symbol", "origin", F.col("weeks").alias("all_weeks"),
-                    F.transform(keep, lambda e: e["closes"]).alias("closes"),
-                    F.size(keep).alias("n_before"))
-
-
-def _forecast_weeks(fcst: DataFrame, trunc: DataFrame) -> DataFrame:
-    """Step h stands for the h-th series row after the origin."""
-    j = fcst.join(trunc.select("symbol", "all_weeks", "n_before"), "symbol")
-    return j.select("symbol", "step", F.get(F.col("all_weeks"), F.col("n_before") + F.col("step") - 1)
-                    .alias("week_end"), "forecast")
-
-
-def arima_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast steps 1..21 from each symbol's last train week with the
-    order chosen on its whole weekly series."""
-    series = materialize(weekly_series(spark, root))
-    orders = _orders(series)
-    origin = (split_frame(spark, root).where(F.col("split") == "train")
-              .groupBy("symbol").agg(F.max("week_end").alias("origin")))
-    trunc = _truncate(series, origin)
-    fcst = fc.forecast(trunc.join(orders.select("symbol", "p", "d", "q"), "symbol"), FORECAST_STEPS)
-    return _forecast_weeks(fcst, trunc).select("symbol", "step", "week_end", "forecast")
-
-
 # ----------------------------------------------------------------- forest
 
-# Forests saved by this application, by data folder: later jobs of the same
-# run load the saved model instead of training it again.
+# Forests saved by this application, by the rows they were made from: later jobs
+# of the same run load the saved model instead of training it again.
 _SAVED_FORESTS: dict = {}
 
 
 def fit_forest(spark: SparkSession, frame: DataFrame, root: str, model_path: str | None = None):
     """Train the forest on the train rows and save it; returns (model, path).
-    A forest already saved for ``root`` in this application is loaded."""
-    key = (spark.sparkContext.applicationId, root)
+    A forest already saved for the same rows in this application is loaded."""
+    rows = frame.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*frame.columns))).first()
+    key = (spark.sparkContext.applicationId, root, *rows)
     if model_path is None and key in _SAVED_FORESTS:
         path = _SAVED_FORESTS[key]
         return forest.load_model(path), path
@@ -123,8 +72,8 @@ def forest_fit_predict(spark: SparkSession, root: str) -> DataFrame:
 
 def impurity_importance(spark: SparkSession, root: str) -> DataFrame:
     frame = materialize(split_frame(spark, root))
-    model, _ = fit_forest(spark, frame, root)
-    return forest.impurity_importance(spark, model, FEATURES)
+    _, path = fit_forest(spark, frame, root)
+    return forest.impurity_importance(explain.forest_nodes(spark, path), FEATURES)
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -141,66 +90,26 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     return forest.standardize(split_frame(spark, root), cols)
 
 
-# ------------------------------------------------------------- comparison
-
-def comparison_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Supervised rows of symbols with at least 60 rows; the last 20 by
-    target week are 'test'."""
-    sup = weekly.supervised(spark, root)
-    w_all = Window.partitionBy("symbol")
-    w_desc = Window.partitionBy("symbol").orderBy(F.col("target_week").desc())
-    return (sup.withColumn("_n", F.count(F.lit(1)).over(w_all))
-            .where(F.col("_n") >= MIN_COMPARISON_ROWS)
-            .withColumn("split", F.when(F.row_number().over(w_desc) <= TEST_WEEKS, "test").otherwise("train"))
-            .drop("_n"))
-
-
-def comparison_scores(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Scored test rows of both models (symbol, model, label, prediction)
-    and the chosen ARIMA orders."""
-    frame = materialize(comparison_frame(spark, root))
-    test = frame.where(F.col("split") == "test")
-    # ARIMA: weekly closes before the first test target date.
-    origin = test.groupBy("symbol").agg(F.min("target_week").alias("_first")).select("symbol", "_first")
-    series = materialize(weekly_series(spark, root).join(origin.select("symbol"), "symbol"))
-    trunc = materialize(series.join(origin, "symbol").select(
-        "symbol", "weeks", "closes",
-        F.transform(F.filter(F.arrays_zip("weeks", "closes"), lambda e: e["weeks"] < F.col("_first")),
-                    lambda e: e["closes"]).alias("_before"))
-        .select("symbol", "weeks", F.col("_before").alias("closes"),
-                F.size("_before").alias("n_before")))
-    d = fc.differencing_order(fc.adf_tests(trunc))
-    fits = materialize(fc.order_search_fits(trunc.join(d.select("symbol", "d"), "symbol")))
-    orders = fits.drop("fit")
-    steps = trunc.agg(F.max(F.size("weeks") - F.col("n_before"))).first()[0] or 0
-    # The chosen fits were made on these same closes: forecast from them.
-    fcst = fc.forecast(trunc.select("symbol", "closes").join(fits.select("symbol", "p", "d", "q", "fit"),
-                                                             "symbol"), steps)
-    fcst = fcst.join(trunc.select("symbol", "weeks", "n_before"), "symbol").select(
-        "symbol", F.get(F.col("weeks"), F.col("n_before") + F.col("step") - 1).alias("target_week"),
-        "forecast")
-    arima = test.join(fcst, ["symbol", "target_week"], "left").select(
-        "symbol", F.lit("ARIMA").alias("model"), "label", F.col("forecast").alias("prediction"))
-    # Forest: one pooled forest over the earlier rows of every eligible symbol.
-    model = forest.train_forest(frame.where(F.col("split") == "train"), FEATURES)
-    rf = forest.predict(model, test, FEATURES).select(
-        "symbol", F.lit("Random Forest").alias("model"), "label", "prediction")
-    return arima.unionByName(rf), orders
-
-
-def arima_forest_comparison(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Per symbol: ARIMA and forest test metrics and the winner.  Writes the
-    metrics, the gains and the chosen ARIMA orders as tables under
-    ``out_dir`` (a fresh folder under the checkpoint root by default)."""
-    out_dir = out_dir or scratch_path(spark, "comparison")
-    scored, orders = comparison_scores(spark, root)
-    metrics = forest.comparison_metrics(scored).select("symbol", "model", "rmse", "mae", "r2", "winner")
-    versioned.write_version(spark, metrics, f"{out_dir}/metrics")
-    written = versioned.read_latest(spark, f"{out_dir}/metrics")
-    versioned.write_version(spark, forest.model_gain(written), f"{out_dir}/gains")
-    versioned.write_version(spark, orders, f"{out_dir}/arima_orders")
-    return written
-
-
-def model_gain(spark: SparkSession, root: str) -> DataFrame:
-    return forest.model_gain(arima_forest_comparison(spark, root))
+def forest_last_close_comparison(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per symbol: whether the forest beats repeating the last close on the test weeks.  Written as a
+    table under ``out_dir`` (a fresh folder under the checkpoint root by default)."""
+    _, _, _, pred = forest_predictions(spark, root)
+    compared = forest.compare_with_last_close(pred.where(F.col("split") == "test"))
+    return _stored(spark, compared, out_dir or scratch_path(spark, "last-close-comparison"))
+
+
+def next_week_forecast(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The coming week's close of every symbol, from its newest weekly row; NULL if that row misses
+    a feature.  Written as a table like the comparison."""
+    model, _ = fit_forest(spark, materialize(split_frame(spark, root)), root)
+    newest = feat.newest_rows(weekly.weekly_panel(spark, root))
+    complete = reduce(and_, [F.col(c).isNotNull() for c in FEATURES])
+    scored = forest.predict(model, newest, FEATURES).select(
+        "symbol", "week_end", F.date_add("week_end", 7).alias("forecast_week"), F.col("close").alias("last_close"),
+        F.when(complete, F.col("prediction")).alias("prediction"))
+    return _stored(spark, scored, out_dir or scratch_path(spark, "next-week-forecast"))
+
+
+def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    versioned.write_version(spark, df, table)
+    return versioned.read_latest(spark, table)

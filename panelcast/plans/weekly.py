@@ -294,10 +294,10 @@ FROM s WHERE n >= 22
 
 _RANKED = """
   SELECT symbol, a AS col_a, b AS col_b, x, y,
-    rank() OVER (PARTITION BY symbol, a, b ORDER BY round(x, 9))
-      + (count(*) OVER (PARTITION BY symbol, a, b, round(x, 9)) - 1) / 2.0 AS rx,
-    rank() OVER (PARTITION BY symbol, a, b ORDER BY round(y, 9))
-      + (count(*) OVER (PARTITION BY symbol, a, b, round(y, 9)) - 1) / 2.0 AS ry
+    rank() OVER (PARTITION BY symbol, a, b ORDER BY x)
+      + (count(*) OVER (PARTITION BY symbol, a, b, x) - 1) / 2.0 AS rx,
+    rank() OVER (PARTITION BY symbol, a, b ORDER BY y)
+      + (count(*) OVER (PARTITION BY symbol, a, b, y) - 1) / 2.0 AS ry
   FROM long"""
 
 SPEARMAN_MATRIX_SQL = f"""

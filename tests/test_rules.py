@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.operators import forest, indicators, stats
+from panelcast.operators import explain, features, forest, indicators, quantiles, stats
 from panelcast.sources import versioned
 
 
@@ -28,11 +30,59 @@ def test_split_points_are_whole_shares_of_the_rows(spark):
     assert roles.index("validation") == 63 and roles.index("test") == 72 and roles.index("embargo") == 56
 
 
-def test_a_model_without_predictions_never_wins(spark):
-    rows = [("A", "ARIMA", 1.0, None), ("A", "Random Forest", 1.0, 3.0), ("B", "ARIMA", 1.0, 1.5), ("B", "Random Forest", 1.0, 1.5)]
-    metrics = forest.comparison_metrics(spark.createDataFrame(rows, "symbol string, model string, label double, prediction double"))
-    assert {(r.symbol, r.winner) for r in metrics.collect()} == {("A", "Random Forest"), ("B", "ARIMA")}
-    assert {(r.symbol, r.winner) for r in forest.model_gain(metrics).collect()} == {("A", "Random Forest"), ("B", "ARIMA")}
+def test_soft_labels_are_even_at_the_threshold(spark):
+    rows = indicators.soft_direction_label(bars(spark, [1000, 1000, 1025, 2000]), horizon=2).orderBy("trade_date").collect()
+    assert [r.return_future for r in rows] == [pytest.approx(0.025), pytest.approx(1.0), None, None]
+    assert [r.target_soft for r in rows] == [pytest.approx(0.5), pytest.approx(1.0), None, None]
+
+
+def test_the_last_close_wins_ties(spark):
+    rows = [("A", 2.0, 1.0, 2.0), ("A", 4.0, 2.0, 3.0), ("B", 5.0, 5.0, 5.0)]
+    found = forest.compare_with_last_close(spark.createDataFrame(rows, "symbol string, label double, close double, prediction double"))
+    a, b = found.orderBy("symbol").collect()
+    assert (a.n, a.base_mae, a.forest_mae, a.base_r2, a.forest_r2, a.winner) == (2, 1.5, 0.5, -1.5, 0.5, "Random Forest")
+    assert a.gain_pct == pytest.approx(100 * (1 - 0.2**0.5))
+    assert (b.base_r2, b.forest_rmse, b.gain_pct, b.winner) == (1.0, 0.0, 0.0, "Last close")
+
+
+def test_importance_adds_up_the_gains_of_all_trees(spark):
+    nodes = [(0, 0, 1, 10.0, 3.0), (0, -1, -1, 5.0, -1.0), (1, 1, 1, 10.0, 1.0)]
+    found = forest.impurity_importance(spark.createDataFrame(nodes, "feature int, left int, right int, cover double, gain double"), ["x", "y", "z"])
+    assert [(r.feature, r.importance, r.rank) for r in found.orderBy("rank").collect()] == [("x", 0.75, 1), ("y", 0.25, 2), ("z", 0.0, 3)]
+
+
+def test_attributions_stand_beside_their_feature_values(spark):
+    shap = spark.createDataFrame([("A", "x", 1.0), ("A", "y", -2.0), ("B", "x", 0.0), ("B", "y", 0.0)], "symbol string, feature string, value double")
+    rows = spark.createDataFrame([("A", 7, 0.5), ("B", 8, 1.5)], "symbol string, x int, y double")
+    found = explain.beside_feature_values(shap, rows, ["x", "y"], ["symbol"]).orderBy("symbol", "feature").collect()
+    assert [tuple(r) for r in found] == [("A", "x", 1.0, 7.0, 2), ("A", "y", -2.0, 0.5, 1), ("B", "x", 0.0, 8.0, 2), ("B", "y", 0.0, 1.5, 1)]
+
+
+def test_quantiles_of_large_groups_are_exact(spark):
+    draw = np.random.default_rng(3)
+    groups = {"A": draw.normal(size=3000).round(2), "B": np.array([4.0]), "C": np.array([1.0] * 9 + [2.0] * 3), "D": np.arange(2.0)}
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("A", None), ("E", None)]
+    counts = spark.createDataFrame(rows, "k string, value double").groupBy("k", "value").agg(F.count("*").alias("n"))
+    found = {r.k: r.quantiles for r in quantiles.exact_quantiles(counts, ["k"], [0.0, 0.25, 0.5, 0.75, 1.0]).collect()}
+    assert found == {k: pytest.approx(np.quantile(v, [0, 0.25, 0.5, 0.75, 1])) for k, v in groups.items()}
+
+
+def test_positions_run_through_each_group(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") % 10 < 8, "A").otherwise("B").alias("k"), ((F.col("id") * 7) % 1000).alias("v"))
+    found = quantiles.positions(rows, ["k"], ["v"]).orderBy("k", "v").collect()
+    assert [r.position for r in found] == [*range(800), *range(200)]
+
+
+def test_repeated_dates_have_no_gap(spark):
+    days = [("A", dt.date(2020, 1, d)) for d in (1, 1, 1, 2, 5)] + [("A", None), ("B", dt.date(2020, 1, 1))]
+    found = features.sampling_interval(spark.createDataFrame(days, "symbol string, trade_date date")).orderBy("symbol").collect()
+    assert [tuple(r) for r in found] == [("A", 5, 43200.0), ("B", 1, None)]
+
+
+def test_tied_values_share_their_rank(spark):
+    rows = spark.createDataFrame([("A", x, y) for x, y in [(1.0, 3.0), (1.0, 1.0), (1.0 + 1e-12, 2.0), (None, 9.0)]], "symbol string, x double, y double")
+    found = {(r.col_a, r.col_b): (r.n, r.rho) for r in stats.spearman_pairs(rows, ["x", "y"]).collect()}
+    assert found == {("x", "x"): (3, pytest.approx(1)), ("y", "y"): (3, pytest.approx(1)), ("x", "y"): (3, pytest.approx(0)), ("y", "x"): (3, pytest.approx(0))}
 
 
 def test_constant_labels_have_no_spread(spark):
