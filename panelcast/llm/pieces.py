@@ -256,6 +256,7 @@ def encode(docs: DataFrame, vocabulary, text_col: str = "text", ids_col: str = "
     def ids_of(texts: pa.Array) -> pa.Array:
         own = vocabulary.value
         if own not in _workers:
+            _workers.clear()  # a worker outlives the job that loaded an earlier vocabulary
             _workers[own] = Memo(Encoder(own))
         texts = texts.fill_null("")
         marked = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise(" ", texts, ""))
