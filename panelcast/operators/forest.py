@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # between levels and more nodes are split per pass over the data, which
 # matters for deep trees.
 FOREST_PARAMS = {"numTrees": 100, "maxDepth": 15, "minInstancesPerNode": 5,
-                 "featureSubsetStrategy": "all", "seed": 42, "maxBins": 32,
+                 "featureSubsetStrategy": "all", "seed": 42, "maxBins": 256,
                  "subsamplingRate": 1.0, "bootstrap": True, "cacheNodeIds": True,
                  "maxMemoryInMB": 1024}
 
