@@ -22,10 +22,11 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; n_chars follows the text, and
-    documents of which nothing stays go."""
-    left = line_dedup.drop_lines(docs, line_dedup.keep_bitmaps(docs, min_docs=10))
-    left = left.where((F.col("n_dropped") == 0) | (F.trim("text") != "")).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents in which a line that ten or more of them share stays only at its first occurrence,
+    so one copy of a text that is repeated as a whole stays; n_chars follows the text, and documents
+    of which only white space stays go."""
+    left = line_dedup.drop_lines(docs, line_dedup.keep_bitmaps(docs, min_docs=10, keep_first=True))
+    left = left.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
     return left.select(*docs.columns)
 
 
