@@ -22,22 +22,28 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     has twice or more).  base_failed: fewer than ``min_words`` words, or more than
     ``repeat_percent`` % of them in repeated runs.  perplexity: of the character model learned from
     all rows.  kept: not base_failed, and the log perplexity is within the quartiles of its language
-    widened by ``spread`` times their distance on either side; documents that failed do not count
-    for the quartiles.  Rows without a language form one of their own.  Null texts have no words.
+    widened by ``spread`` times their distance on either side.  Documents that failed do not count
+    for the quartiles, and copies count once, also most edited ones: else a text that fills most of
+    a language would leave no room for the others.  Rows without a language form one of their own.
+    Null texts have no words.
     """
     prepare(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(perplexity.learn(docs, text_col))
 
-    @F.arrow_udf(", ".join(f"{c} long" for c in MEASURES) + ", surprise double")
+    @F.arrow_udf(", ".join(f"{c} long" for c in (*MEASURES, "sketch")) + ", surprise double")
     def measured(texts: pa.Array) -> pa.Array:
         columns = [pa.array(x) for x in (*measures(texts), perplexity.log_perplexity(model.value, texts))]
-        return pa.StructArray.from_arrays(columns, [*MEASURES, "surprise"])
+        return pa.StructArray.from_arrays(columns, [*MEASURES, "sketch", "surprise"])
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), measured(text_col).alias("m")).select("doc_id", "lang", "m.*")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("version"),
+                       measured(text_col).alias("m")).select("doc_id", "lang", "version", "m.*")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
     rows = written(rows.withColumn("base_failed", failed), "measures")
     quarters = F.percentile_approx("surprise", [0.25, 0.75], 10_000)
-    bands = rows.where("not base_failed").groupBy("lang").agg(quarters.alias("q")).withColumnRenamed("lang", "band")
+    one = F.when(F.col("n_words") < 3, F.col("version")).otherwise(F.col("sketch"))
+    texts = (rows.where("not base_failed").groupBy("lang", one.alias("one"))
+             .agg(F.min(F.struct("version", "surprise")).alias("first")).select("lang", "first.surprise"))
+    bands = texts.groupBy("lang").agg(quarters.alias("q")).withColumnRenamed("lang", "band")
     room = spread * (F.col("q")[1] - F.col("q")[0])
     within = F.col("surprise").between(F.col("q")[0] - room, F.col("q")[1] + room)
     return rows.join(bands, rows.lang.eqNullSafe(bands.band), "left").select(
@@ -46,8 +52,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
 
 def measures(texts: pa.Array) -> np.ndarray:
-    """The five measures (rows) of each text (columns)."""
-    out = np.zeros((len(MEASURES), len(texts)), np.int64)
+    """The five measures (rows) of each text (columns), and the smallest hash of its runs of three
+    words, which copies of a text mostly share even if they were edited."""
+    out = np.zeros((len(MEASURES) + 1, len(texts)), np.int64)
     for first, bounds, data in text.chunks(texts):
         n = len(bounds) - 1
         own = out[:, first : first + n]
@@ -64,6 +71,8 @@ def measures(texts: pa.Array) -> np.ndarray:
 
         runs, at = text.grams(hashes, firsts, 3)
         row = np.searchsorted(firsts, at, "right") - 1
+        some, starts = np.unique(row, return_index=True)
+        own[5, some] = np.minimum.reduceat(runs, starts).view(np.int64) if len(some) else 0
         _, inverse, counts = np.unique(_of_row(runs, row), return_inverse=True, return_counts=True)
         at = at[counts[inverse] > 1]
         repeated = np.zeros(len(hashes), bool)
