@@ -10,18 +10,14 @@ read again, and only new files change the result.
 
 from __future__ import annotations
 
-import datetime as dt
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panelcast.functions.columns import norm_symbol, week_end
 from panelcast.operators import profile as prof
+from panelcast.operators.weekly import weekly_bars
 from panelcast.plans import profiling
-from panelcast.session import scratch_path, ship_package
+from panelcast.session import scratch_path
 from panelcast.sources import ingest
 from panelcast.sources.tables import read_table
 from panelcast.streaming.sinks import (batch_log_writer, checkpoint_of, read_batches, read_current,
@@ -153,52 +149,8 @@ def bars_upsert_stream(spark: SparkSession, root: str, out_dir: str | None = Non
 
 # ----------------------------------------------------------- weekly bars
 
-WEEK_STATE_SCHEMA = ("days array<int>, received array<bigint>, ids array<bigint>, "
-                     "open array<double>, high array<double>, low array<double>, "
-                     "close array<double>, volume array<bigint>")
 WEEK_SCHEMA = ("symbol string, week_end date, open double, high double, low double, close double, "
                "volume bigint, n_days int")
-_EPOCH = dt.date(1970, 1, 1)
-
-
-def _merge_week(key, batches, state):
-    """State per (symbol, week): the current delivery of each trading day.
-    A newer delivery (arrival, then id) of a day replaces the older one; the
-    week's bar is recomputed from the current days and emitted.  The state
-    is dropped once no valid delivery can reach the week any more."""
-    symbol, wk = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    cur = {}
-    if state.exists:
-        days, rec, ids, o, h, lo, c, v = state.get
-        for i, d in enumerate(days):
-            cur[d] = (rec[i], ids[i], o[i], h[i], lo[i], c[i], v[i])
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            cand = (int(row.rec_us), int(row.bar_id), row.open, row.high, row.low, row.close, row.volume)
-            d = int(row.day)
-            if d not in cur or (cand[0], cand[1]) > (cur[d][0], cur[d][1]):
-                cur[d] = cand
-    days = sorted(cur)
-
-    def num(x):
-        return None if x is None or (isinstance(x, float) and np.isnan(x)) else x
-
-    vals = [cur[d] for d in days]
-    state.update((days, [x[0] for x in vals], [x[1] for x in vals], [num(x[2]) for x in vals],
-                  [num(x[3]) for x in vals], [num(x[4]) for x in vals], [num(x[5]) for x in vals],
-                  [None if num(x[6]) is None else int(x[6]) for x in vals]))
-    week_days = (wk - _EPOCH).days
-    state.setTimeoutTimestamp((week_days + 1 + WEEKLY_LATE_DAYS + 1) * 86_400_000)
-    highs = [num(x[3]) for x in vals if num(x[3]) is not None]
-    lows = [num(x[4]) for x in vals if num(x[4]) is not None]
-    vols = [int(x[6]) for x in vals if num(x[6]) is not None]
-    yield pd.DataFrame([{
-        "symbol": symbol, "week_end": wk, "open": num(vals[0][2]),
-        "high": max(highs) if highs else None, "low": min(lows) if lows else None,
-        "close": num(vals[-1][5]), "volume": sum(vols) if vols else None, "n_days": len(days)}])
 
 
 def weekly_bars_stream(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -206,27 +158,27 @@ def weekly_bars_stream(spark: SparkSession, root: str, out_dir: str | None = Non
     """Weekly bars per symbol (week ending Monday) kept current from the
     delivery stream.  Deliveries are validated as in the batch ingest; one
     arriving more than 35 days after the end of its trading day is ignored.
-    Per (symbol, week) the state holds the current delivery of each day, so
-    a correction replaces the day's bar instead of adding to it; a week's
-    state is dropped when the arrival-time watermark passes its last
-    accepted arrival.  Updated weeks are written to the weekly table."""
-    ship_package(spark)
+    Per (symbol, week) the state holds the current delivery of each of the
+    seven days, so a correction replaces the day's bar instead of adding to
+    it.  No week is ever closed: files may come in any order, and a backfill
+    still reaches its week.  Updated weeks are written to the weekly table."""
     out = _out(spark, out_dir, "weekly-stream")
     raw = table_stream(spark, root, "price_bars", max_files_per_trigger)
     instruments = read_table(spark, root, "instruments")
-    checked = ingest.checked_bars(raw, instruments)
     deadline = F.timestamp_add("DAY", F.lit(1 + WEEKLY_LATE_DAYS), F.col("trade_date").cast("timestamp"))
-    valid = (checked.where(F.col("reason").isNull() & (F.col("received_at") <= deadline))
-             .withColumn("symbol", F.col("symbol_n"))
-             .withWatermark("received_at", f"{WEEKLY_LATE_DAYS} days")
-             .select("symbol", week_end("trade_date").alias("week_end"),
-                     F.unix_date("trade_date").alias("day"), F.unix_micros("received_at").alias("rec_us"),
-                     "bar_id", "open", "high", "low", "close", "volume", "received_at"))
-    weeks = valid.groupBy("symbol", "week_end").applyInPandasWithState(
-        _merge_week, WEEK_SCHEMA, WEEK_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
-    run_available(weeks.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{out}/weeks")),
-                  checkpoint_of(out, "weeks"))
-    return read_current(spark, f"{out}/weeks", ["symbol", "week_end"], WEEK_SCHEMA)
+    valid = (ingest.valid_bars(raw, instruments).where(F.col("received_at") <= deadline)
+             .withColumn("week_end", week_end("trade_date")))
+    bar = F.struct("trade_date", "open", "high", "low", "close", "volume")
+    days = [F.max_by(bar, F.when(F.date_diff("week_end", "trade_date") == k, F.struct("received_at", "bar_id")))
+            for k in range(7)]
+    weeks = valid.groupBy("symbol", "week_end").agg(F.array_compact(F.array(*days)).alias("days"))
+    log = batch_log_writer(f"{out}/weekly")
+
+    def roll_up(batch: DataFrame, batch_id: int) -> None:
+        log(weekly_bars(batch.select("symbol", F.inline("days"))), batch_id)
+
+    run_available(weeks.writeStream.outputMode("update").foreachBatch(roll_up), checkpoint_of(out, "weekly"))
+    return read_current(spark, f"{out}/weekly", ["symbol", "week_end"], WEEK_SCHEMA)
 
 
 # Reference SQL (DuckDB dialect) for the final state of the streams that have

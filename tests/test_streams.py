@@ -92,6 +92,16 @@ def test_weekly_stream_ignores_too_late_corrections(spark, root, workdir):
     assert rows_of(weeks, ["symbol", "week_end"]) == rows_of(batch.select(*weeks.columns), ["symbol", "week_end"])
 
 
+def test_weekly_stream_takes_files_in_any_order(spark, root, workdir):
+    out = os.path.join(workdir, "wk")
+    inst = spark.read.parquet(os.path.join(root, "instruments.parquet"))
+    for b in (BATCHES[2], BATCHES[1], BATCHES[0]):
+        deliver(spark, root, b)
+        weeks = jobs.weekly_bars_stream(spark, root, out_dir=out, max_files_per_trigger=1)
+    batch = weekly_bars(ingest.clean_bars(all_rows(spark).where(F.col("bar_id") != 7), inst))
+    assert rows_of(weeks, ["symbol", "week_end"]) == rows_of(batch.select(*weeks.columns), ["symbol", "week_end"])
+
+
 def test_profile_duplicates_and_feeds_match_batch(spark, root, workdir):
     for b in BATCHES:
         deliver(spark, root, b)
