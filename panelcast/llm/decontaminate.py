@@ -1,9 +1,10 @@
 """Benchmark items that occur in training documents, also as edited or paraphrased copies.
 
-Runs of a few words are seeds.  Those of a benchmark item that the corpus repeats far more than the
-item's other ones are only common phrases and are left out.  The rest join passages of documents to
-items, and a Smith-Waterman alignment of the words scores each pair, so changed, added and lost
-words cost little.
+Runs of a few words are seeds.  They join passages of documents to items, and a Smith-Waterman
+alignment of the words scores each pair, so changed, added and lost words cost little.  No seed is
+left out for being common: what is left of an edited copy that the corpus repeats looks just like a
+common phrase.  Pairs that share little more than a phrase go before the alignment, by a count of
+their common words.
 
 Documents are compared through a bit table of fixed size that holds the seeds' hashes; only
 passages that hit it move.
@@ -20,7 +21,6 @@ from panelcast.llm import text
 from panelcast.llm.store import prepare, written
 
 TABLE_BITS = 24
-COMMON = 20
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 32
 _PASSAGE = "doc_id long, version long, first int, words array<long>, seeds array<long>"
@@ -47,15 +47,10 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     lengths = sorted({min(n, seed_words) for n in sizes})
     reach = max(sizes, default=0)
 
-    seeds = asked.select("item", F.explode("seeds").alias("seed")).distinct()
-    counts = source.mapInArrow(_tally(_bit_table(seeds), lengths), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    seeds = written(seeds.join(counts, "seed", "left").fillna(0, "n"), "seeds")
-    usual = seeds.groupBy("item").agg(F.percentile_approx("n", 0.5).alias("usual"))
-    rare = written(seeds.join(usual, "item").where(F.col("n") <= COMMON * F.greatest("usual", F.lit(1))).select("seed", "item"), "rare")
-
-    passages = written(source.mapInArrow(_passages(_bit_table(rare), lengths, reach), _PASSAGE), "passages")
+    seeds = written(asked.select("item", F.explode("seeds").alias("seed")).distinct(), "seeds")
+    passages = written(source.mapInArrow(_passages(_bit_table(seeds), lengths, reach), _PASSAGE), "passages")
     passages = passages.withColumn("passage", F.xxhash64("doc_id", "version", "first"))
-    pairs = passages.select("passage", F.explode("seeds").alias("seed")).join(rare, "seed").select("passage", "item").distinct()
+    pairs = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed").select("passage", "item").distinct()
     met = pairs.join(passages.drop("seeds"), "passage")
     texts = asked.groupBy("item").agg(F.first("words").alias("sought"))
     scored = met.join(texts, "item").mapInArrow(_align(least), "doc_id long, version long, item long, score double, last_word int")
@@ -113,22 +108,6 @@ def _item_words(seed_words: int):
     return split
 
 
-def _tally(table, lengths: list[int]):
-    """How often each run of words that hits the table occurs."""
-
-    def count(batches):
-        for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            for _, hashes, firsts in _words(batch.column("text")):
-                for n in lengths:
-                    seeds, _ = text.grams(hashes, firsts, n)
-                    found.append(seeds[_hits(table.value, seeds)])
-            seeds, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(seeds.view(np.int64)), pa.array(n)], ["seed", "n"])
-
-    return count
-
-
 def _passages(table, lengths: list[int], reach: int):
     """Stretches of documents around seeds that are at most two items' lengths apart."""
 
@@ -173,6 +152,8 @@ def _align(least: float):
             keep, scores, lasts = [], [], []
             for k in range(len(batch)):
                 sought, words = (batch.column(c)[k].values.to_numpy() for c in ("sought", "words"))
+                if np.isin(sought, words).sum() < least * len(sought):  # the score cannot be reached
+                    continue
                 best, last = alignment(sought, words)
                 if best >= least * 2 * len(sought):
                     keep.append(k)
