@@ -3,9 +3,11 @@
 Each distinct set of word shingles gets one signature: its hashes fall into equal ranges (bins),
 the smallest hash of each bin is kept, and an empty bin borrows from the first filled one in an
 order of its own.  Groups of bins form bands; sets that agree on a band share a bucket.  In each
-bucket only one star of candidate pairs is drawn, so a bucket of m sets costs m pairs.  Its centre
+bucket one star of candidate pairs is drawn first, so a bucket of m sets costs m pairs.  Its centre
 is the member that shares the most buckets with others: among edited copies of one text that is
-the copy nearest to all the rest.  Candidates are confirmed on the full sets.
+the copy nearest to all the rest.  Candidates are confirmed on the full sets.  Where that leaves a
+bucket in several groups, as with pages of one template, further stars follow until every pair
+across groups was tested.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from panelcast.llm.store import prepare, written
 
 BANDS, BAND_BINS = 24, 4
 BINS = BANDS * BAND_BINS
+GROWTH = 32
 _EDGES = (np.arange(BINS + 1, dtype=object) * 2**64 // BINS)[:-1].astype(np.uint64)
 _LENDERS = np.random.default_rng(7).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 _SALTS = np.random.default_rng(8).integers(1, 2**63, BINS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -74,8 +77,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = written(source.mapInArrow(_signer(words), "doc_id long, n_shingles long, print long, bands array<long>"),
                      "signatures")
-    links = written(_confirmed(spark, source, signed, _candidates(signed), words, percent), "similar")
-    roots = connected_components(links)
+    roots = _groups(spark, source, signed, words, percent)
 
     rows = signed.select("doc_id", "n_shingles", "print").join(
         roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
@@ -111,22 +113,59 @@ def _signer(n: int):
     return sign
 
 
-def _candidates(signed: DataFrame) -> DataFrame:
-    """One star of pairs of fingerprints (a, b) per bucket that holds different sets."""
-    banded = signed.select("print", F.explode("bands").alias("band"))
+def _buckets(signed: DataFrame) -> DataFrame:
+    """The sets (print, n_shingles) in each bucket (band) that holds different ones."""
+    banded = signed.select("print", "n_shingles", F.explode("bands").alias("band"))
     mixed = (banded.groupBy("band").agg(F.min("print").alias("low"), F.max("print").alias("high"))
              .where("low < high").select("band"))
-    members = written(banded.join(mixed, "band", "left_semi").distinct(), "buckets")
+    return written(banded.join(mixed, "band", "left_semi").distinct(), "buckets")
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """One star of pairs of fingerprints (a, b) per bucket."""
     sizes = members.groupBy("band").agg(F.count("*").alias("size"))
     shared = members.join(sizes, "band").groupBy("print").agg(F.sum("size").alias("shared"))
     centres = members.join(shared, "print").groupBy("band").agg(F.max_by("print", F.struct("shared", "print")).alias("b"))
-    return members.join(centres, "band").where("print <> b").select(F.col("print").alias("a"), "b").distinct()
+    return _pairs(members.join(centres, "band").select(F.col("print").alias("a"), "b"))
+
+
+def _pairs(found: DataFrame) -> DataFrame:
+    """Each pair of different fingerprints once, the smaller one first."""
+    return found.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _groups(spark: SparkSession, source: DataFrame, signed: DataFrame, n: int, percent: int) -> DataFrame:
+    """The root of each set that is linked to others.
+
+    After the first stars, buckets whose members still lie in several groups get about GROWTH
+    centres, then GROWTH times as many, until all of their members were centres.  Pairs within a
+    group need no test, nor do sets whose sizes differ too much to be similar."""
+    members = _buckets(signed)
+    tested = written(_stars(members), "candidates")
+    roots = connected_components(written(_confirmed(spark, source, signed, tested, n, percent), "similar"))
+    centres = GROWTH
+    while True:
+        placed = members.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+        split = (placed.groupBy("band").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+                 .where(F.col("low") < F.col("high")).where(F.col("size") > max(2, centres // GROWTH)).select("band", "size"))
+        placed = written(placed.join(split, "band"), "open")
+        if placed.isEmpty():
+            return roots
+        drawn = F.pmod(F.xxhash64("print"), F.lit(1 << 20)) * F.col("size") < centres << 20
+        left = placed.where(drawn).select("band", F.col("print").alias("a"), F.col("root").alias("x"), F.col("n_shingles").alias("m"))
+        right = placed.select("band", F.col("print").alias("b"), F.col("root").alias("y"), F.col("n_shingles").alias("n"))
+        near = (F.col("x") != F.col("y")) & (100 * F.least("m", "n") >= percent * F.greatest("m", "n"))
+        pairs = written(_pairs(left.join(right, "band").where(near)).join(tested, ["a", "b"], "left_anti"), "candidates")
+        tested = tested.union(pairs)
+        links = written(_confirmed(spark, source, signed, pairs, n, percent), "similar")
+        if not links.isEmpty():
+            roots = connected_components(links.union(roots))
+        centres *= GROWTH
 
 
 def _confirmed(spark: SparkSession, source: DataFrame, signed: DataFrame, pairs: DataFrame, n: int,
                percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    pairs = written(pairs, "candidates")
     wanted = pairs.select(F.col("a").alias("print")).union(pairs.select("b")).distinct()
     chosen = signed.join(wanted, "print", "left_semi").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
 

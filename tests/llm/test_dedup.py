@@ -41,6 +41,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r[0]: tuple(r[1:]) for r in found} == brute_force(rows, 4)
 
 
+def test_pages_of_one_template_match_brute_force(spark):
+    """Any two pages share 79 % of their shingles; only those of a pair, with some more words in common, are linked."""
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    template, rows = words(180), []
+    for k in range(100):
+        common = words(6)
+        rows += [(2 * k + j, " ".join(template + common + words(18))) for j in range(2)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = brute_force(rows, 4)
+    assert len({root for _, root, _ in want.values()}) == 100
+    assert {r[0]: tuple(r[1:]) for r in found} == want
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs):
     found = near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()
