@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from panelcast.llm import (
-    archives, decontaminate, language_id, line_dedup, near_dedup, pieces, quality_model, quality_rules,
-    sharding, token_store)
+    archives, decontaminate, filter_audit, infill, language_id, line_dedup, near_dedup, pieces, quality_model,
+    quality_rules, sharding, simhash, token_store)
 from panelcast.llm.store import written
 from panelcast.session import scratch_path
 
@@ -104,6 +104,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge(table(spark, data_dir, "documents"))
 
 
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document was cut for fill-in-the-middle training, and the SHA-256 of what came out
+    and of the text put together from it again."""
+    cut = infill.fill_in_middle(table(spark, data_dir, "documents"), seed=7, percent=100, spm_percent=50)
+    sha = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", sha(F.col("output")).alias("output_sha256"),
+                      sha(infill.restored("output", "form")).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in each of their 120 orders."""
+    return filter_audit.audit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of documents with close ones."""
+    return simhash.near_duplicates(table(spark, data_dir, "documents"), words=3, most_bits=3)
+
+
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, how many they are, and whether decoding them gives
     the text back."""
