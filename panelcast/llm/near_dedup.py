@@ -2,12 +2,11 @@
 
 Each distinct set of word shingles gets one signature: its hashes fall into equal ranges (bins),
 the smallest hash of each bin is kept, and an empty bin borrows from the first filled one in an
-order of its own.  Groups of bins form bands; sets that agree on a band share a bucket.  In each
-bucket one star of candidate pairs is drawn first, so a bucket of m sets costs m pairs.  Its centre
-is the member that shares the most buckets with others: among edited copies of one text that is
-the copy nearest to all the rest.  Candidates are confirmed on the full sets.  Where that leaves a
-bucket in several groups, as with pages of one template, further stars follow until every pair
-across groups was tested.
+order of its own.  Groups of bins form bands; sets that agree on a band share a bucket.  Candidate
+pairs form stars: each member of a bucket meets its centres only, so m sets cost about m pairs.
+Candidates are confirmed on the full sets.  Where that leaves a bucket in several groups, as with
+pages of one template, its members are dealt into finer buckets by the shingles in which they
+differ from the centre, and stars are drawn there.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from panelcast.llm import text
 from panelcast.llm.components import connected_components
@@ -24,7 +23,8 @@ from panelcast.llm.store import prepare, written
 
 BANDS, BAND_BINS = 24, 4
 BINS = BANDS * BAND_BINS
-GROWTH = 32
+ROUNDS = 3  # of stars: the last one joined no group on any corpus measured
+LACKING = 4
 _EDGES = (np.arange(BINS + 1, dtype=object) * 2**64 // BINS)[:-1].astype(np.uint64)
 _LENDERS = np.random.default_rng(7).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
 _SALTS = np.random.default_rng(8).integers(1, 2**63, BINS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -77,7 +77,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = written(source.mapInArrow(_signer(words), "doc_id long, n_shingles long, print long, bands array<long>"),
                      "signatures")
-    roots = _groups(spark, source, signed, words, percent)
+    roots = _groups(source, signed, words, percent)
 
     rows = signed.select("doc_id", "n_shingles", "print").join(
         roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
@@ -114,60 +114,75 @@ def _signer(n: int):
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
-    """The sets (print, n_shingles) in each bucket (band) that holds different ones."""
-    banded = signed.select("print", "n_shingles", F.explode("bands").alias("band"))
+    """The sets (print) in each bucket (band) that holds different ones."""
+    banded = signed.select("print", F.explode("bands").alias("band"))
     mixed = (banded.groupBy("band").agg(F.min("print").alias("low"), F.max("print").alias("high"))
              .where("low < high").select("band"))
     return written(banded.join(mixed, "band", "left_semi").distinct(), "buckets")
 
 
-def _stars(members: DataFrame) -> DataFrame:
-    """One star of pairs of fingerprints (a, b) per bucket."""
+def _stars(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of each bucket's members (a) with its two centres (b): the set that shares the most
+    buckets with others, and that with the most copies, which is often the text that others edited."""
     sizes = members.groupBy("band").agg(F.count("*").alias("size"))
-    shared = members.join(sizes, "band").groupBy("print").agg(F.sum("size").alias("shared"))
-    centres = members.join(shared, "print").groupBy("band").agg(F.max_by("print", F.struct("shared", "print")).alias("b"))
-    return _pairs(members.join(centres, "band").select(F.col("print").alias("a"), "b"))
+    shared = members.join(sizes, "band").groupBy("print").agg(F.sum("size").alias("shared")).join(sets.select("print", "copies"), "print")
+    centres = members.join(shared, "print").groupBy("band").agg(
+        F.array(F.max_by("print", F.struct("shared", "print")), F.max_by("print", F.struct("copies", "shared", "print"))).alias("b"))
+    return members.join(centres, "band").select(F.col("print").alias("a"), F.explode("b").alias("b")).where("a <> b").distinct()
 
 
-def _pairs(found: DataFrame) -> DataFrame:
-    """Each pair of different fingerprints once, the smaller one first."""
-    return found.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _groups(spark: SparkSession, source: DataFrame, signed: DataFrame, n: int, percent: int) -> DataFrame:
+def _groups(source: DataFrame, signed: DataFrame, n: int, percent: int) -> DataFrame:
     """The root of each set that is linked to others.
 
-    After the first stars, buckets whose members still lie in several groups get about GROWTH
-    centres, then GROWTH times as many, until all of their members were centres.  Pairs within a
-    group need no test, nor do sets whose sizes differ too much to be similar."""
+    A star misses links between two members that its centre is not similar to.  Such members have
+    shingles in common that the centre lacks, or lack some that it has; these become finer buckets,
+    each with a star of its own, as long as they hold members of several groups."""
     members = _buckets(signed)
-    tested = written(_stars(members), "candidates")
-    roots = connected_components(written(_confirmed(spark, source, signed, tested, n, percent), "similar"))
-    centres = GROWTH
-    while True:
-        placed = members.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-        split = (placed.groupBy("band").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-                 .where(F.col("low") < F.col("high")).where(F.col("size") > max(2, centres // GROWTH)).select("band", "size"))
-        placed = written(placed.join(split, "band"), "open")
-        if placed.isEmpty():
-            return roots
-        drawn = F.pmod(F.xxhash64("print"), F.lit(1 << 20)) * F.col("size") < centres << 20
-        left = placed.where(drawn).select("band", F.col("print").alias("a"), F.col("root").alias("x"), F.col("n_shingles").alias("m"))
-        right = placed.select("band", F.col("print").alias("b"), F.col("root").alias("y"), F.col("n_shingles").alias("n"))
-        near = (F.col("x") != F.col("y")) & (100 * F.least("m", "n") >= percent * F.greatest("m", "n"))
-        pairs = written(_pairs(left.join(right, "band").where(near)).join(tested, ["a", "b"], "left_anti"), "candidates")
-        tested = tested.union(pairs)
-        links = written(_confirmed(spark, source, signed, pairs, n, percent), "similar")
-        if not links.isEmpty():
-            roots = connected_components(links.union(roots))
-        centres *= GROWTH
-
-
-def _confirmed(spark: SparkSession, source: DataFrame, signed: DataFrame, pairs: DataFrame, n: int,
-               percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.col("a").alias("print")).union(pairs.select("b")).distinct()
-    chosen = signed.join(wanted, "print", "left_semi").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
+    sets = written(_shingles(source, signed, members, n), "sets")
+    roots = None
+    for left in reversed(range(ROUNDS)):
+        met = written(_compared(_stars(members, sets), sets, percent), "compared")
+        alike = met.where("alike").select("a", "b")
+        roots = connected_components(alike if roots is None else roots.union(alike))
+        members = _finer(met, roots) if left else members
+        if members.isEmpty():
+            break
+    return roots
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs with alike (their full sets are similar enough) and apart: shingles by which ``a``
+    differs from ``b``, those that it lacks as their complements.
+
+    A set similar to ``a`` has percent % of its shingles.  So if ``a`` shares fewer with ``b``, the
+    two agree on one of the first 100 - percent % of those that ``b`` lacks."""
+    left = sets.select(F.col("print").alias("a"), F.col("shingles").alias("x"))
+    right = sets.select(F.col("print").alias("b"), F.col("shingles").alias("y"))
+    met = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("x", "y")))
+    size, common = F.size("x"), F.col("common")
+    least = F.ceil(size * percent / 100)
+    own = F.slice(F.array_except("x", "y"), 1, F.greatest(size - least + 1, F.lit(1)).cast("int"))
+    lacking = F.transform(F.slice(F.array_except("y", "x"), 1, LACKING), F.bitwise_not)
+    return met.select("a", "b", (100 * common >= percent * (size + F.size("y") - common)).alias("alike"),
+                      F.when(common < least, own).otherwise(F.concat(own, lacking)).alias("apart"))
+
+
+def _finer(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """Buckets (band, print) of sets that differ from one centre in the same shingle, where these
+    lie in several groups."""
+    placed = met.join(roots.withColumnRenamed("node", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    shared = placed.select(F.col("a").alias("print"), "root", "b", F.explode("apart").alias("shingle")).select(
+        "print", "root", F.xxhash64("b", "shingle").alias("band"))
+    split = (shared.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low < high").select("band"))
+    return written(shared.join(split, "band", "left_semi").select("band", "print"), "buckets")
+
+
+def _shingles(source: DataFrame, signed: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """The full sets (print, shingles) of all members of buckets, and how many rows have each."""
+    wanted = members.select("print").distinct()
+    chosen = written(signed.join(wanted, "print", "left_semi").groupBy("print").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "chosen")
 
     def expand(batches):
         for batch in batches:
@@ -181,9 +196,4 @@ def _confirmed(spark: SparkSession, source: DataFrame, signed: DataFrame, pairs:
     # Where ids repeat, texts that nobody asked for come along; their fingerprints tell them apart.
     texts = source.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
     sets = texts.mapInArrow(expand, "print long, shingles array<long>")
-    sets = written(sets.join(wanted, "print", "left_semi").dropDuplicates(["print"]), "sets")
-    left = sets.select(F.col("print").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("print").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b").withColumn("common", common)
-            .where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b"))
+    return sets.join(chosen.select("print", "copies"), "print").dropDuplicates(["print"])
