@@ -14,7 +14,8 @@ _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-          min_words: int = 50, repeat_percent: int = 50, spread: float = 3.0, least_room: float = 0.1) -> DataFrame:
+          min_words: int = 50, repeat_percent: int = 50, spread: float = 3.0, least_room: float = 0.1,
+          least_texts: int = 20) -> DataFrame:
     """The measures of every document and whether it stays.
 
     n_words, word_chars (code points in words), n_symbols (any of ``#*$%&|<>``), n_dup_lines (lines
@@ -22,8 +23,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     has twice or more).  base_failed: fewer than ``min_words`` words, or more than
     ``repeat_percent`` % of them in repeated runs.  perplexity: of the character model learned from
     all rows.  kept: not base_failed, and the log perplexity is within the quartiles of its language
-    widened by ``spread`` times their distance on either side, and by ``least_room`` at least, so
-    that a language with a few much alike texts keeps them.  Documents that failed do not count
+    widened by ``spread`` times their distance on either side, by
+    ``least_room`` at least.  A language with fewer than ``least_texts`` texts has no quartiles worth
+    the name and takes those of all languages together.  Documents that failed do not count
     for the quartiles, and copies count once, also most edited ones: else a text that fills most of
     a language would leave no room for the others.  Rows without a language form one of their own.
     Null texts have no words.
@@ -44,7 +46,9 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     one = F.when(F.col("n_words") < 3, F.col("version")).otherwise(F.col("sketch"))
     texts = (rows.where("not base_failed").groupBy("lang", one.alias("one"))
              .agg(F.min(F.struct("version", "surprise")).alias("first")).select("lang", "first.surprise"))
-    bands = texts.groupBy("lang").agg(quarters.alias("q")).withColumnRenamed("lang", "band")
+    bands = texts.groupBy("lang").agg(quarters.alias("own"), F.count("*").alias("texts")).withColumnRenamed("lang", "band")
+    bands = bands.crossJoin(F.broadcast(texts.agg(quarters.alias("all"))))  # one row
+    bands = bands.select("band", F.when(F.col("texts") < least_texts, F.col("all")).otherwise(F.col("own")).alias("q"))
     room = F.greatest(spread * (F.col("q")[1] - F.col("q")[0]), F.lit(least_room))
     within = F.col("surprise").between(F.col("q")[0] - room, F.col("q")[1] + room)
     return rows.join(bands, rows.lang.eqNullSafe(bands.band), "left").select(
