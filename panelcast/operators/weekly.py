@@ -93,3 +93,31 @@ def weekly_panel(bars: DataFrame, weather: DataFrame, instruments: DataFrame,
                  (F.col("hemisphere") == F.col("_stage_hemi")), "left"))
     return out.select(*WEEKLY_BAR_COLUMNS, "temp_max", "precip", "et0", "dry_spell",
                       stage_flag("week_end").alias("pollination"))
+
+
+def panel_as_known(bars: DataFrame, weather: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Weekly bars and weather from what had arrived when each week ended.
+
+    ``bars`` are valid deliveries with ``received_at`` and ``weather`` deliveries with ``loaded_at``.
+    Only those that arrived by the end of the week's Monday count, the latest of a day among them;
+    ``final_close`` comes from all deliveries.  A week whose bars all came later has n_days 0."""
+    monday = F.date_add(F.col("week_end"), 1).cast("timestamp")
+    bars = bars.withColumn("week_end", week_end("trade_date")).withColumn("known", F.col("received_at") < monday)
+    values = "max_by(struct(open, high, low, close, volume), struct(received_at, bar_id))"
+    days = bars.groupBy("symbol", "week_end", "trade_date").agg(
+        F.expr(f"{values} FILTER (WHERE known)").alias("as_then"), F.expr("max_by(close, struct(received_at, bar_id))").alias("close"))
+    weeks = days.groupBy("symbol", "week_end").agg(
+        F.expr("min_by(as_then.open, trade_date) FILTER (WHERE as_then IS NOT NULL)").alias("open"),
+        F.max("as_then.high").alias("high"), F.min("as_then.low").alias("low"),
+        F.expr("max_by(as_then.close, trade_date) FILTER (WHERE as_then IS NOT NULL)").alias("close"),
+        F.sum("as_then.volume").alias("volume"), F.count("as_then").cast("int").alias("n_days"),
+        F.max_by("close", "trade_date").alias("final_close"))
+
+    weather = weather.withColumn("week_end", week_end("obs_date")).where(F.col("loaded_at") < monday)
+    latest = weather.groupBy("region_id", "obs_date").agg(F.max_by(
+        F.struct("temperature_2m_max", F.when(F.col("precipitation_sum") >= 0, F.col("precipitation_sum")).alias("precipitation_sum"),
+                 "et0_fao_evapotranspiration"), F.struct("loaded_at", "obs_id")).alias("k")).select("region_id", "obs_date", "k.*")
+    known = weekly_weather(latest).withColumn("dry_spell", F.when(F.col("precip").isNotNull(), F.col("dry_spell")))
+    return (weeks.join(instruments.select("symbol", "region_id"), "symbol", "left")
+            .join(known, ["region_id", "week_end"], "left")
+            .select(*WEEKLY_BAR_COLUMNS, "temp_max", "precip", "et0", "dry_spell", "final_close"))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import features, stats
-from panelcast.operators.weekly import PANEL_COLUMNS, weekly_panel as build_panel
+from panelcast.operators.weekly import PANEL_COLUMNS, panel_as_known, weekly_panel as build_panel
 from panelcast.plans.bars import CLEAN_BARS_SQL, INGEST_WEATHER_SQL
+from panelcast.session import ensure_utc
 from panelcast.sources import ingest
 from panelcast.sources.tables import read_table
 
@@ -26,6 +27,15 @@ def weekly_panel(spark: SparkSession, root: str) -> DataFrame:
     return panel(spark, root).select(*PANEL_COLUMNS)
 
 
+def weekly_panel_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly panel without what was corrected or delivered after each week
+    had ended, for training that must not see the future."""
+    ensure_utc(spark)
+    instruments, regions = read_table(spark, root, "instruments"), read_table(spark, root, "regions")
+    return panel_as_known(ingest.valid_bars(read_table(spark, root, "price_bars"), instruments),
+                          ingest.known_region_rows(read_table(spark, root, "weather_daily"), regions), instruments)
+
+
 def lagged(spark: SparkSession, root: str) -> DataFrame:
     """The study frame: lagged_features rows with the panel's other columns."""
     return features.lagged_frame(panel(spark, root))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.columns import nan_to_null, norm_symbol, symbol_root
+from panelcast.session import materialize
 from panelcast.sources.tables import read_table
 from panelcast.sources import versioned
 
@@ -150,51 +151,53 @@ def load_clean_weather(spark, root: str) -> DataFrame:
     return clean_weather(read_table(spark, root, "weather_daily"), read_table(spark, root, "regions"))
 
 
-# ------------------------------------------------------------------- writers
+# ------------------------------------------------------------------- tables
 
-def write_bars_table(spark, bars_state: DataFrame, table: str) -> str:
-    """Write bar state as a new version of a table partitioned by symbol root."""
-    return versioned.write_version(spark, bars_state.withColumn("root", symbol_root("symbol")),
-                                   table, partition_by=["root"])
+def _merge_into(spark, incoming: DataFrame, merge, ids: str, table: str, by: str, partition: Column) -> list:
+    """Reduce new state together with the stored state of the partitions it falls in, and write those
+    that change."""
+    incoming = materialize(incoming.withColumn(by, partition))
+    touched = [r[0] for r in incoming.select(by).distinct().collect()]  # roots or years, a few dozen
+    stored = versioned.read_partitions(spark, table)
+    if stored is not None:
+        stored = stored.where(F.col(by).isin(touched))
+        incoming = stored.unionByName(incoming)
+    merged = merge(incoming.drop(by)).withColumn(ids, F.array_sort(ids)).withColumn(by, partition)
+    return versioned.write_changed(spark, merged, stored, table, by)
 
 
-def read_bars_table(spark, table: str) -> DataFrame:
-    """The latest version of a bars table, as bars with revision counts."""
-    return bars_from_state(versioned.read_latest(spark, table).drop("root"))
+def merge_bars(spark, raw: DataFrame, instruments: DataFrame, table: str) -> list:
+    """Merge deliveries into a bars table that is partitioned by symbol root; returns the roots
+    written.  Applying a delivery again writes nothing."""
+    return _merge_into(spark, bar_state(valid_bars(raw, instruments)), merge_bar_state, "bar_ids", table,
+                       "root", symbol_root("symbol"))
 
 
-def merge_into_bars_table(spark, raw: DataFrame, instruments: DataFrame, table: str) -> str:
-    """Merge a delivery file into the bars table without duplicating keys.
+def merge_weather(spark, raw: DataFrame, regions: DataFrame, table: str) -> list:
+    """Merge a weather load into a table that is partitioned by year; returns the years written."""
+    return _merge_into(spark, weather_state(known_region_rows(raw, regions)), merge_weather_state, "obs_ids", table,
+                       "year", F.year("obs_date"))
 
-    The existing state and the new deliveries are reduced together and
-    written as the next version; re-running the same merge gives the same
-    table.  Earlier versions stay untouched."""
-    incoming = bar_state(valid_bars(raw, instruments))
-    if versioned.latest_version(spark, table) is None:
-        return write_bars_table(spark, incoming, table)
-    current = versioned.read_latest(spark, table).drop("root")
-    return write_bars_table(spark, merge_bar_state(current.unionByName(incoming)), table)
 
+def set_aside(spark, rejected: DataFrame, table: str) -> list:
+    """Add rejected rows to a quarantine table that is partitioned by reason, each of them once."""
+    rejected = materialize(rejected)
+    stored = versioned.read_partitions(spark, table)
+    if stored is not None:
+        stored = stored.where(F.col("reason").isin([r[0] for r in rejected.select("reason").distinct().collect()]))
+        rejected = stored.unionByName(rejected).distinct()
+    return versioned.write_changed(spark, rejected, stored, table, "reason")
 
-def write_quarantine(spark, rejected: DataFrame, folder: str) -> str:
-    """Write rejected rows to a quarantine folder, one version per run."""
-    return versioned.write_version(spark, rejected, folder, partition_by=["reason"])
 
+def _rows(spark, table: str, empty: DataFrame) -> DataFrame:
+    stored = versioned.read_partitions(spark, table)
+    return empty.limit(0) if stored is None else stored.select(*empty.columns)
 
-def write_weather_table(spark, weather_state_df: DataFrame, table: str) -> str:
-    """Write weather state as a new version partitioned by year."""
-    return versioned.write_version(spark, weather_state_df.withColumn("year", F.year("obs_date")),
-                                   table, partition_by=["year"])
 
+def stored_bars(spark, table: str, raw: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The rows of a bars table, with the columns that deliveries like ``raw`` give."""
+    return _rows(spark, table, bar_state(valid_bars(raw, instruments)).withColumn("root", symbol_root("symbol")))
 
-def read_weather_table(spark, table: str) -> DataFrame:
-    return weather_from_state(versioned.read_latest(spark, table).drop("year"))
 
-
-def merge_into_weather_table(spark, raw: DataFrame, regions: DataFrame, table: str) -> str:
-    """Merge a later weather load: a later load of a key replaces the earlier."""
-    incoming = weather_state(known_region_rows(raw, regions))
-    if versioned.latest_version(spark, table) is None:
-        return write_weather_table(spark, incoming, table)
-    current = versioned.read_latest(spark, table).drop("year")
-    return write_weather_table(spark, merge_weather_state(current.unionByName(incoming)), table)
+def stored_weather(spark, table: str, raw: DataFrame, regions: DataFrame) -> DataFrame:
+    return _rows(spark, table, weather_state(known_region_rows(raw, regions)).withColumn("year", F.year("obs_date")))
