@@ -14,10 +14,10 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import explain
+from panelcast.operators import direction, explain
 from panelcast.operators import features as feat
 from panelcast.operators import forest
-from panelcast.plans import weekly
+from panelcast.plans import daily, weekly
 from panelcast.session import materialize as session_materialize
 from panelcast.session import scratch_path
 from panelcast.sources import versioned
@@ -113,3 +113,29 @@ def next_week_forecast(spark: SparkSession, root: str, out_dir: str | None = Non
 def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     versioned.write_version(spark, df, table)
     return versioned.read_latest(spark, table)
+
+
+# --------------------------------------------------------------- direction
+
+def direction_forecast(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """For each daily bar, the chance that the close seven bars later is more than 2.5 % higher.
+
+    Trained on the train rows of all symbols; bars in a gap between two roles and bars without a
+    later one are left out.  The fitted model and the table of forecasts are kept under ``store``."""
+    store = store or scratch_path(spark, "direction")
+    rows = daily.integrated_daily_features(spark, root).select("symbol", "trade_date", "target_binary", *direction.INPUTS)
+    roles = daily.embargo_split(spark, root).where("role <> 'embargo'")
+    rows = materialize(rows.where("target_binary IS NOT NULL").join(roles, ["symbol", "trade_date"]))
+    model = direction.train_direction(rows.where("role = 'train'"))
+    model.write().save(f"{store}/model")
+    forecasts = direction.rise_probability(model, rows).select("symbol", "trade_date", "role", "target_binary", "probability")
+    versioned.write_version(spark, forecasts, f"{store}/forecasts")
+    return versioned.read_latest(spark, f"{store}/forecasts")
+
+
+def direction_auc(spark: SparkSession, root: str) -> DataFrame:
+    """How well the direction forecast separates rises from other bars, per symbol and role, and over
+    all symbols ('*')."""
+    rows = direction_forecast(spark, root).select(
+        F.explode(F.array("symbol", F.lit("*"))).alias("symbol"), "role", "target_binary", "probability")
+    return direction.auc(rows, ["symbol", "role"], "target_binary", "probability")

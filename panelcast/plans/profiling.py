@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.columns import norm_symbol
 from panelcast.operators import profile as prof
 from panelcast.sources.schemas import PRICE_BARS
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import read_table, table_path
 
 KEYS = ["symbol"]
 ROLES = prof.column_roles(PRICE_BARS, exclude=("symbol",))
@@ -26,8 +26,8 @@ def raw_by_symbol(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_roles(spark: SparkSession, root: str) -> DataFrame:
-    """Role of each raw bar column (identifier, numeric, categorical)."""
-    schema = read_table(spark, root, "price_bars").schema
+    """Role of each column that the raw bars have (identifier, numeric, categorical)."""
+    schema = spark.read.parquet(table_path(root, "price_bars")).schema
     rows = prof.column_roles(schema, exclude=("symbol",))
     return spark.createDataFrame(rows, "column_name string, position int, role string")
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.sources.schemas import FIXED_SIZE, SCHEMAS
 
@@ -27,54 +29,46 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
-def read_csv_series(spark: SparkSession, paths, date_col: str = "Date", schema=None,
-                    date_format: str | None = None) -> DataFrame:
-    """Header CSV of one series; the first existing path wins.
-
-    With ``schema`` the types are fixed; otherwise they are inferred (an
-    option for exploration, not for production feeds).  The date column is
-    parsed and NaN becomes NULL in every floating-point column.
-    """
-    if isinstance(paths, str):
-        paths = [paths]
-    chosen = next((p for p in paths if "://" in p or os.path.exists(p)), None)
-    if chosen is None:
-        raise FileNotFoundError(f"none of {list(paths)} exists")
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(chosen)
-    if date_col in df.columns:
-        df = df.withColumn(date_col, F.to_date(F.col(date_col), date_format) if date_format
-                           else F.to_date(F.col(date_col)))
-    floats = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
-    return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in floats})
-
-
-def read_panel(spark: SparkSession, named_paths: dict, date_col: str = "Date",
-               key: str = "series_id", schema=None) -> DataFrame:
-    """Several named series as one panel, skipping missing files."""
-    out = None
-    for name, path in named_paths.items():
-        if not ("://" in path or os.path.exists(path)):
-            continue
-        df = read_csv_series(spark, path, date_col, schema).withColumn(key, F.lit(name))
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    if out is None:
-        raise FileNotFoundError("no series file exists")
-    return out
-
-
-def coerce_numeric(df: DataFrame, cols=None, known_numeric=()) -> DataFrame:
-    """Promote string columns to double when every non-null value parses.
-
-    Columns in ``known_numeric`` are always cast; their bad values become
-    NULL.  One aggregate pass decides promotion for all columns.
-    """
-    strings = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
-    cols = [c for c in (cols or strings) if c in strings]
-    if not cols:
-        return df
-    row = df.agg(*[F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("double").isNull()).alias(c)
-                   for c in cols]).first()
-    promote = [c for c in cols if row[c] == 0 or c in known_numeric]
-    return df.withColumns({c: F.col(c).try_cast("double") for c in promote})
+def read_series(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
+    """Comma-separated files (or folders of them) with a header line as one table with the columns
+    and types of ``schema``; order of files and rows does not matter.
+
+    Paths that do not exist are skipped; if none does, this fails.  Quoted text may hold commas,
+    doubled quotes and line breaks and comes back exactly; an empty cell is NULL, ``""`` is empty
+    text.  See :func:`coerce` for cells that do not fit their type.  A header that differs from the
+    schema fails.  One file is read by one task, since a quoted line break can lie anywhere."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    found = [p for p in paths if path_exists(spark, p)]
+    if not found:
+        raise FileNotFoundError(f"none of these exists: {', '.join(paths)}")
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+    cells = spark.read.schema(text).csv(
+        found, header=True, enforceSchema=False, multiLine=True, lineSep="\n", quote='"', escape='"',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="FAILFAST",
+        nullValue="\0", emptyValue="")  # an empty cell reads as the null value, a quoted one as the empty value
+    return coerce(cells, schema)
+
+
+def read_panel(spark: SparkSession, named_paths: dict, schema: T.StructType, key: str = "series_id") -> DataFrame:
+    """Several named series as one table, the name of each in ``key``; missing files are skipped."""
+    found = {name: path for name, path in named_paths.items() if path_exists(spark, path)}
+    if not found:
+        raise FileNotFoundError(f"none of these exists: {', '.join(named_paths.values())}")
+    series = [read_series(spark, path, schema).withColumn(key, F.lit(name)) for name, path in found.items()]
+    return reduce(DataFrame.unionByName, series)
+
+
+def coerce(cells: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns in the types of ``schema``.  A cell that does not fit, such as ``n/a`` or a NaN
+    where a number belongs, becomes NULL; its row and its other cells stay."""
+    def typed(f):
+        value = F.col(f.name) if f.dataType == T.StringType() else F.col(f.name).try_cast(f.dataType)
+        return F.nanvl(value, F.lit(None).cast(f.dataType)) if isinstance(f.dataType, T.FractionalType) and f.dataType.typeName() != "decimal" else value
+
+    return cells.select(*[typed(f).alias(f.name) for f in schema])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a file or folder there, on any file system that it can read."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
