@@ -22,7 +22,7 @@ from panelcast.llm import text
 from panelcast.llm.memo import Memo
 from panelcast.llm.store import prepare
 
-CHUNK_BYTES, NEW_BYTES, CACHE_BITS = 1 << 20, 1 << 19, 20
+CHUNK_BYTES, NEW_BYTES, CACHE_BITS = 1 << 19, 1 << 19, 20
 BLANK = "▁"
 NEVER = np.iinfo(np.int64).max
 _workers = {}
