@@ -14,24 +14,35 @@ from panelcast.llm.queries import table, with_pieces
 from panelcast.llm.store import written
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns in one, so that none has the name of one that an operator adds."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*rest).alias("rest"))
+
+
+def unpacked(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(c if c in ("doc_id", "text") else F.col(f"rest.`{c}`") for c in columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones have; texts without letters and
     those that no language explains better than the rest go."""
-    found = language_id.identify(docs, language_id.learn(docs))
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= 0.5)).select(*docs.columns)
+    found = language_id.identify(packed(docs), language_id.learn(docs))
+    return unpacked(found.where((F.col("lang_pred") != "und") & (F.col("score") >= 0.5)), docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in which a line that ten or more of them share stays only at its first occurrence,
     so one copy of a text that is repeated as a whole stays; n_chars follows the text, and documents
     of which only white space stays go."""
-    left = line_dedup.drop_lines(docs, line_dedup.keep_bitmaps(docs, min_docs=10, keep_first=True))
-    left = left.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
-    return left.select(*docs.columns)
+    left = line_dedup.drop_lines(packed(docs), line_dedup.keep_bitmaps(docs, min_docs=10, keep_first=True))
+    left = unpacked(left.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")), docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group linked by 80 % shared 5-word shingles: that with the smallest id."""
+    """One document of each group linked by 80 % shared 5-word shingles: that with the smallest id.
+    Rows with equal ids count as one document and stay or go together, and so do those without an id."""
     kept = near_dedup.near_duplicates(docs, words=5, percent=80).where("kept").select("doc_id").distinct()
     return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
 
