@@ -57,7 +57,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | Non
 
     ``end_id`` is appended to each document.  A null text counts as an empty one; rows without an
     id come first, and rows with equal ids stand side by side in the order of their texts' hashes.
-    The dictionary is trained on at most ``SAMPLE_DOCS`` documents of up to ``SAMPLE_BYTES`` bytes.
+    The dictionary is trained on at most ``SAMPLE_DOCS`` different texts of up to ``SAMPLE_BYTES`` bytes.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -65,9 +65,10 @@ def write_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int | Non
         tokenizer = spark.sparkContext.broadcast(file.read())
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                          F.xxhash64(text_col).alias("version"))
-    short = source.where(F.octet_length("text").between(1, SAMPLE_BYTES)).orderBy("version", "doc_id").limit(SAMPLE_DOCS)
-    sample = [bytes(r.data) for r in short.select("text").mapInArrow(_serialized(tokenizer, end_id), "data binary").collect()]
-    shared = _train(sample)
+    short = source.where(F.octet_length("text").between(1, SAMPLE_BYTES))
+    last = short.select("version").distinct().orderBy("version").limit(SAMPLE_DOCS).agg(F.max("version")).first()[0]
+    some = short.where(F.col("version") <= F.lit(last)).dropDuplicates(["version"]).select("text")
+    shared = _train(sorted(bytes(r.data) for r in some.mapInArrow(_serialized(tokenizer, end_id), "data binary").collect()))
     spark.createDataFrame([(_name(shared), shared)], "dictionary long, data binary").write.parquet(f"{path}/dictionary")
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
