@@ -2,12 +2,17 @@
 
 One forest is trained on the pooled train rows of all symbols: MLlib grows
 the trees in parallel from per-partition split statistics, so training
-scales with the cluster, not with one machine.  Evaluation is plain
-aggregation over the prediction table.
+scales with the cluster, not with one machine.  Alternatively each series
+gets a forest of its own; then many small fits run side by side.  Evaluation
+is plain aggregation over the prediction table.
 """
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+from urllib.parse import quote
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +27,9 @@ FOREST_PARAMS = {"numTrees": 100, "maxDepth": 15, "minInstancesPerNode": 5,
                  "subsamplingRate": 1.0, "bootstrap": True, "cacheNodeIds": True,
                  "maxMemoryInMB": 1024}
 
+# The same forest for a single series: its few rows allow finer cuts, and the fits share the driver.
+SERIES_PARAMS = FOREST_PARAMS | {"maxBins": 128, "cacheNodeIds": False, "maxMemoryInMB": 256}
+
 
 def assemble(df: DataFrame, features, out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep").transform(
@@ -39,6 +47,41 @@ def predict(model, df: DataFrame, features) -> DataFrame:
     return model.transform(assemble(df, features)).drop("features")
 
 
+def fit_predict_each(frame: DataFrame, features, store: str, key: str = "symbol", ts: str = "week_end",
+                     params: dict | None = None, at_once: int | None = None) -> DataFrame:
+    """Fit a forest per series on its own 'train' rows and predict all its rows.
+
+    The rows are stored once, partitioned by series, so a fit reads its own folder only.  A series has
+    one row per week at most and is fitted in one partition, in order of time: its forest depends on
+    nothing but its own rows.  ``at_once`` fits run side by side (one per core by default), so that the
+    many short jobs of small fits keep the cluster busy.  Only the names of the series reach the driver.
+
+    Models go to ``store``/models and predictions to ``store``/predictions, a folder per series.  A
+    series without train rows gets no model and NULL predictions."""
+    spark = frame.sparkSession
+    frame.repartition(key).sortWithinPartitions(key, ts).write.partitionBy(key).parquet(f"{store}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{store}/rows")
+
+    def fit(series) -> None:
+        name = quote(str(series[key]), safe="")
+        own = stored.where(F.col(key) == F.lit(series[key])).coalesce(1).sortWithinPartitions(ts)
+        if series["n_train"]:
+            model = train_forest(own.where("split = 'train'"), features, params=params or SERIES_PARAMS)
+            save_model(model, f"{store}/models/{name}")
+            scored = predict(model, own, features)
+        else:
+            scored = own.withColumn("prediction", F.lit(None).cast("double"))
+        scored.write.parquet(f"{store}/predictions/{name}")
+
+    every = stored.groupBy(key).agg(F.count_if(F.col("split") == "train").alias("n_train")).collect()
+    with ThreadPool(at_once or spark.sparkContext.defaultParallelism) as pool:
+        pool.map(inheritable_thread_target(spark)(fit), every, chunksize=1)
+    predicted = frame.limit(0).withColumn("prediction", F.lit(None).cast("double"))
+    if not every:
+        return predicted
+    return spark.read.schema(predicted.schema).option("recursiveFileLookup", True).parquet(f"{store}/predictions")
+
+
 def save_model(model, path: str) -> str:
     model.write().overwrite().save(path)
     return path

@@ -70,6 +70,14 @@ def forest_fit_predict(spark: SparkSession, root: str) -> DataFrame:
     return pred.select("symbol", "week_end", "split", "label", "prediction")
 
 
+def forest_fit_predict_by_symbol(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Next week's close from a forest of each symbol's own, for all its supervised rows.  Price levels
+    differ widely between symbols, and a shared forest spends its splits on telling them apart.  Models
+    and predictions are kept under ``store`` (a fresh folder under the checkpoint root by default)."""
+    pred = forest.fit_predict_each(split_frame(spark, root), FEATURES, store or scratch_path(spark, "symbol-forests"))
+    return pred.select("symbol", "week_end", "split", "label", "prediction")
+
+
 def impurity_importance(spark: SparkSession, root: str) -> DataFrame:
     frame = materialize(split_frame(spark, root))
     _, path = fit_forest(spark, frame, root)
