@@ -51,7 +51,7 @@ def stream_profile(spark: SparkSession, root: str, out_dir: str | None = None,
     cols = profiling.VALUE_COLUMNS
     counts = prof.missing_counts(raw, ["symbol"], cols).select(
         "symbol", "rows", (F.col("rows") * len(cols)).alias("cells"), "missing")
-    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{out}/profile")),
+    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{out}/profile", ["symbol"])),
                   checkpoint_of(out, "profile"))
     return read_current(spark, f"{out}/profile", ["symbol"], PROFILE_SCHEMA)
 
@@ -65,7 +65,7 @@ def stream_duplicates(spark: SparkSession, root: str, out_dir: str | None = None
     raw = _with_symbol(table_stream(spark, root, "price_bars", max_files_per_trigger))
     row_cols = ["raw_symbol" if c == "symbol" else c for c in profiling.RAW_COLUMNS]
     per_row = raw.groupBy("symbol", *row_cols).agg(F.count(F.lit(1)).alias("copies"))
-    run_available(per_row.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{out}/rows")),
+    run_available(per_row.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{out}/rows", ["symbol", *row_cols])),
                   checkpoint_of(out, "rows"))
     fields = {f.name: f.dataType.simpleString() for f in raw.schema.fields}
     schema = ", ".join(f"{c} {fields[c]}" for c in ["symbol", *row_cols]) + ", copies bigint"
@@ -81,7 +81,7 @@ def stream_cardinality(spark: SparkSession, root: str, out_dir: str | None = Non
     raw = _with_symbol(table_stream(spark, root, "price_bars", max_files_per_trigger))
     distinct = raw.where(F.col("feed").isNotNull()).select("symbol", "feed").dropDuplicates(["symbol", "feed"])
     counts = distinct.groupBy("symbol").agg(F.count(F.lit(1)).alias("distinct_feeds"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{out}/feeds")),
+    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{out}/feeds", ["symbol"])),
                   checkpoint_of(out, "feeds"))
     return read_current(spark, f"{out}/feeds", ["symbol"], "symbol string, distinct_feeds bigint")
 
@@ -137,8 +137,8 @@ def bars_upsert_stream(spark: SparkSession, root: str, out_dir: str | None = Non
     valid = checked.where(F.col("reason").isNull()).withColumn("symbol", F.col("symbol_n")) \
         .drop("symbol_n", "reason")
     state = ingest.bar_state(valid)
-    run_available(state.writeStream.outputMode("update").foreachBatch(batch_log_writer(f"{out}/bars")),
-                  checkpoint_of(out, "bars"))
+    log = batch_log_writer(f"{out}/bars", ["symbol", "trade_date"])
+    run_available(state.writeStream.outputMode("update").foreachBatch(log), checkpoint_of(out, "bars"))
     rejected = checked.where(F.col("reason").isNotNull()).select(
         "bar_id", "symbol", "trade_date", "received_at", "reason")
     run_available(rejected.writeStream.format("parquet").outputMode("append")
@@ -172,7 +172,7 @@ def weekly_bars_stream(spark: SparkSession, root: str, out_dir: str | None = Non
     days = [F.max_by(bar, F.when(F.date_diff("week_end", "trade_date") == k, F.struct("received_at", "bar_id")))
             for k in range(7)]
     weeks = valid.groupBy("symbol", "week_end").agg(F.array_compact(F.array(*days)).alias("days"))
-    log = batch_log_writer(f"{out}/weekly")
+    log = batch_log_writer(f"{out}/weekly", ["symbol", "week_end"])
 
     def roll_up(batch: DataFrame, batch_id: int) -> None:
         log(weekly_bars(batch.select("symbol", F.inline("days"))), batch_id)
