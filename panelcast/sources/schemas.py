@@ -79,6 +79,25 @@ CROP_STAGES = T.StructType([
     T.StructField("end_day", T.IntegerType()),
 ])
 
+FUTURES_CONTRACTS = T.StructType([
+    T.StructField("contract_id", T.LongType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("root", T.StringType()),
+    T.StructField("delivery_month", T.DateType()),
+    T.StructField("listed_on", T.DateType()),
+    T.StructField("expires_on", T.DateType()),
+])
+
+CONTRACT_SETTLEMENTS = T.StructType([
+    T.StructField("settlement_id", T.LongType()),
+    T.StructField("contract_id", T.LongType()),
+    T.StructField("trade_date", T.DateType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("volume", T.LongType()),
+    T.StructField("open_interest", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "price_bars": PRICE_BARS,
     "instruments": INSTRUMENTS,
@@ -87,6 +106,8 @@ SCHEMAS = {
     "macro_daily": MACRO_DAILY,
     "cpi_monthly": CPI_MONTHLY,
     "crop_stages": CROP_STAGES,
+    "futures_contracts": FUTURES_CONTRACTS,
+    "contract_settlements": CONTRACT_SETTLEMENTS,
 }
 
 # Tables whose size does not grow with the data; safe to broadcast.
