@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import features, stats
+from panelcast.functions.columns import symbol_root
+from panelcast.operators import features, stats, weekly_features
 from panelcast.operators.weekly import PANEL_COLUMNS, panel_as_known, weekly_panel as build_panel
 from panelcast.plans.bars import CLEAN_BARS_SQL, INGEST_WEATHER_SQL
-from panelcast.session import ensure_utc
-from panelcast.sources import ingest
+from panelcast.session import ensure_utc, materialize, scratch_path
+from panelcast.sources import ingest, versioned
 from panelcast.sources.tables import read_table
 
 
@@ -36,6 +37,17 @@ def weekly_panel_as_known(spark: SparkSession, root: str) -> DataFrame:
                           ingest.known_region_rows(read_table(spark, root, "weather_daily"), regions), instruments)
 
 
+def integrated_weekly_features(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The weekly feature table of all symbols, written partitioned by symbol root as the next version
+    of ``table`` (a fresh one under the checkpoint root by default)."""
+    table = table or scratch_path(spark, "weekly-features")
+    raw = {name: read_table(spark, root, name) for name in ("instruments", "regions", "crop_stages", "macro_daily", "cpi_monthly")}
+    found = weekly_features.weekly_features(materialize(ingest.load_clean_bars(spark, root)),
+                                            materialize(ingest.load_clean_weather(spark, root)), *raw.values())
+    versioned.write_version(spark, found.withColumn("root", symbol_root("symbol")).hint("rebalance", "root"), table, partition_by=["root"])
+    return versioned.read_latest(spark, table).select(*weekly_features.COLUMNS)
+
+
 def lagged(spark: SparkSession, root: str) -> DataFrame:
     """The study frame: lagged_features rows with the panel's other columns."""
     return features.lagged_frame(panel(spark, root))
