@@ -41,3 +41,16 @@ def test_each_symbol_beats_its_mean(spark, small, workdir):
         got.where("split = 'train'").groupBy("symbol").agg(F.avg("label").alias("mean")), "symbol")
     own, plain = train.agg(F.avg((F.col("label") - F.col("prediction")) ** 2), F.avg((F.col("label") - F.col("mean")) ** 2)).first()
     assert own < plain / 4
+
+
+def test_all_series_share_one_pass(spark, workdir):
+    """However many series there are, their forests take one job to fit, and all of them are kept."""
+    names = [f"S{i}" for i in range(30)]
+    rows = series(spark, names).cache()
+    rows.count()
+    spark.sparkContext.setJobGroup("series-forests", "")
+    forest.fit_predict_each(rows, ["x"], f"{workdir}/many", params=PARAMS)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("series-forests")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 10
+    assert spark.read.parquet(f"{workdir}/many").where("part = 'models'").groupBy("symbol").count().where("count = 5").count() == 30
