@@ -51,3 +51,18 @@ def test_best_cut_is_found():
     x, y = np.arange(40.0)[None], np.where(np.arange(40) < 13, 0.0, 1.0)
     nodes = grow.grow(grow.encode(x, [grow.cut_points(x[0])]), y, np.ones(40, np.uint8), 3, 5)
     assert list(nodes["code"][:1]) == [12] and list(nodes["weight"]) == [40, 13, 27]
+
+
+def test_nodes_split_together_give_the_same_tree(monkeypatch):
+    """Made-up rows; the limit decides only how many nodes are split at a time."""
+    rng = np.random.default_rng(5)
+    codes, y = rng.integers(0, 300, (3, 2000)).astype(np.uint16), rng.normal(size=2000)
+    y += codes[0] * codes[1] / 1e4
+    trees = []
+    for limit in (4096, 100):
+        monkeypatch.setattr(grow, "TOGETHER", limit)
+        nodes = grow.grow(codes, y, np.ones(2000, np.uint8), 8, 5)
+        assert (nodes["left"] > nodes["node"])[nodes["left"] >= 0].all()
+        trees.append((len(nodes["node"]), (nodes["total"] / nodes["weight"])[grow.leaves(nodes, codes)]))
+    assert trees[0][0] == trees[1][0] > 100
+    assert np.allclose(trees[0][1], trees[1][1])
