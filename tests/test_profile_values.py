@@ -102,3 +102,13 @@ def test_contexts_of_a_weekly_series(spark):
 def test_what_if_contexts_cover_every_combination(spark):
     grid = calibrate.what_if_grid(spark, (0.0, 1.0)).select("V", "N", "G", "rho", "E").collect()
     assert len(grid) == len(set(grid)) == 32
+
+
+def test_profile_keeps_correlations_apart_from_distinct_values(spark):
+    """Made-up rows; sums kept for each distinct value grow with the rows instead of the groups."""
+    df = spark.range(8).selectExpr("'A' AS symbol", "id * 1.0D AS x", "id * id * 1.0D AS y", "id % 2 AS feed", "id % 4 AS at")
+    out = profile.profile_table(df, ["symbol"], ["x", "y", "feed", "at"], ["x", "y"], ["feed", "at"], ["x", "y", "feed", "at"])
+    assert out.first()["avg_cardinality"] == 3.0
+    nodes = [n for n in out._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate" in n]
+    assert any("regr_sxy" in n for n in nodes)
+    assert not any("regr_sxy" in n and "gid" in n for n in nodes)
