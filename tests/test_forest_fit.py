@@ -1,5 +1,7 @@
 """Forests grown on the executors: the model that MLlib loads, whatever the size of the local parts."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,13 @@ def test_forest_does_not_depend_on_partitions(rows):
     assert one[1] == other[1]
 
 
+def test_a_saved_forest_has_few_files(spark, rows, workdir):
+    """However many trees there are, loading the forest opens a file per core at most."""
+    params = PARAMS | {"numTrees": spark.sparkContext.defaultParallelism + 9}
+    forest.train_forest(rows, ["a", "b"], params=params, path=f"{workdir}/few")
+    assert len(list(Path(workdir, "few", "data").glob("*.parquet"))) <= spark.sparkContext.defaultParallelism
+
+
 def test_few_rows_give_whole_trees(rows):
     model = forest.train_forest(rows.limit(1), ["a", "b"], params=PARAMS)
     assert error(model, rows.limit(1)) == pytest.approx(0, abs=1e-9)
