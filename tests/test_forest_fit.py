@@ -51,6 +51,14 @@ def test_a_saved_forest_has_few_files(spark, rows, workdir):
     assert len(list(Path(workdir, "few", "data").glob("*.parquet"))) <= spark.sparkContext.defaultParallelism
 
 
+def test_trees_of_one_task_share_a_copy_of_the_rows(spark, rows, monkeypatch):
+    """However many trees there are, the rows are copied twice per core at most."""
+    most, deal, copies = 2 * spark.sparkContext.defaultParallelism, type(rows).repartitionById, []
+    monkeypatch.setattr(type(rows), "repartitionById", lambda dealt, n, key: copies.append((n, dealt.count())) or deal(dealt, n, key))
+    forest.train_forest(rows.coalesce(1), ["a", "b"], params=PARAMS | {"numTrees": most + 9})
+    assert copies == [(most, most)]
+
+
 def test_few_rows_give_whole_trees(rows):
     model = forest.train_forest(rows.limit(1), ["a", "b"], params=PARAMS)
     assert error(model, rows.limit(1)) == pytest.approx(0, abs=1e-9)
